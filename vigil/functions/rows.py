@@ -61,3 +61,25 @@ def number_rows(
         .drop("__blk", "__off", "__r")
     )
     return numbered, totals
+
+
+def global_row_number(df: DataFrame, order: list, out: str = "line_no") -> DataFrame:
+    """1-based position of every row in a total order, without a single-partition window.
+
+    Rows are range-partitioned and sorted by ``order``; a tiny table of
+    per-partition counts gives each partition its offset, and rows are
+    numbered inside their partition.  ``order`` must be a total order (end
+    it with a unique column).
+    """
+    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__part", F.spark_partition_id())
+    counts = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.withColumn(
+        "__off",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("__n")
+    local = sorted_df.withColumn("__r", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
+    return (
+        local.join(F.broadcast(offsets), "__part")
+        .withColumn(out, (F.col("__off") + F.col("__r")).cast("int"))
+        .drop("__part", "__off", "__r")
+    )

@@ -26,7 +26,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "vigil") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "vigil", driver_memory: str = "8g"
+) -> SparkSession:
     """Create (or reuse) a session with the settings above and the web UI off."""
     builder = (
         SparkSession.builder.master(master)
@@ -34,11 +36,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    spark.sparkContext.setLogLevel("FATAL")
     return configure(spark)
 
 
@@ -64,3 +67,15 @@ def work_dir(spark: SparkSession) -> str:
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one intermediate result feeds several branches of a plan (the
+    parsed cells of a batch feed every check and profile).  The data is written
+    to the shared checkpoint folder, so a lost executor does not force the
+    whole read to be recomputed.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -35,7 +35,7 @@ from vigil.functions.rows import number_rows
 # JSON kind of a variant value, named as the JSON types are.
 _KIND = """
 CASE
-  WHEN v IS NULL THEN 'null'
+  WHEN v IS NULL THEN 'absent'
   WHEN schema_of_variant(v) = 'VOID' THEN 'null'
   WHEN schema_of_variant(v) = 'STRING' THEN 'string'
   WHEN schema_of_variant(v) = 'BOOLEAN' THEN 'boolean'
@@ -63,8 +63,9 @@ class Landed:
     """Objects read from landed lines.
 
     * ``cells``: ``object_key, row_no, col_no, column_name, value, kind`` - one
-      row per data row and column (CSV: every header column; JSONL: every key
-      present in the line).  ``value`` is the cell text or null.
+      row per data row and header column (JSONL: every key of the object's
+      union; a key the line lacks has kind ``absent``).  ``value`` is the cell
+      text or null.
     * ``datasets``: ``object_key, format, columns, rows, warning_count,
       warnings`` - one row per object that has lines.
     * ``warnings``: ``object_key, line_no, warning`` - one row per bad line.
