@@ -1,0 +1,88 @@
+"""The invented staff file: contract checks, score and profile sections."""
+
+from __future__ import annotations
+
+import json
+
+import pytest
+from builders import STAFF_CONTRACT, STAFF_LINES, read_objects, with_contracts
+from conftest import rows_of
+
+from vigil.operators import checks as K
+from vigil.operators import profiling as P
+from vigil.operators import scoring as S
+
+KEY = "staff.csv"
+
+
+@pytest.fixture(scope="module")
+def staff(spark):
+    landed = read_objects(spark, {KEY: STAFF_LINES})
+    datasets = with_contracts(spark, landed, {KEY: STAFF_CONTRACT})
+    return datasets, landed.cells
+
+
+def test_check_counts(staff):
+    datasets, cells = staff
+    got = {r["dimension"]: (r["failed_checks"], r["total_checks"]) for r in rows_of(K.run_checks(datasets, cells))}
+    assert got == {"schema": (1, 83), "completeness": (0, 66), "bounds": (2, 11), "uniqueness": (2, 11)}
+
+
+def test_score(staff):
+    datasets, cells = staff
+    [row] = rows_of(S.score_checks(K.run_checks(datasets, cells)))
+    assert row["score"] == 95 and row["passed"] and row["message"] is None
+    assert row["schema_deduction"] == 0.48
+    assert row["bounds_deduction"] == 2.73
+    assert row["uniqueness_deduction"] == 1.82
+
+
+def test_numeric_profile(staff, spark):
+    datasets, cells = staff
+    pc = P.profiled_cells(datasets, cells)
+    summary = P.numeric_summary(pc)
+    got = {r["column_name"]: r for r in rows_of(P.profile_outliers(summary, pc))}
+    num = {r["column_name"]: r for r in rows_of(P.profile_numeric(summary))}
+    assert round(num["age"]["mean"], 2) == 38.91 and num["age"]["median"] == 30
+    assert round(num["age"]["stddev"], 2) == 37.72
+    assert (got["age"]["q1"], got["age"]["q3"]) == (22, 35)
+    assert got["age"]["first_outliers"] == [150.0] and got["age"]["shape"] == "skewed-right"
+    assert num["salary"]["count"] == 10 and num["salary"]["median"] == 44000
+    assert round(num["salary"]["stddev"], 2) == 25251.84 and num["salary"]["zero_count"] == 1
+    assert got["salary"]["first_outliers"] == [100000.0] and got["salary"]["shape"] == "normal"
+    assert (num["id"]["mean"], num["id"]["median"]) == (6, 6)
+
+
+def test_other_sections(staff):
+    datasets, cells = staff
+    pc = P.profiled_cells(datasets, cells)
+    [comp] = rows_of(P.profile_completeness(datasets, pc))
+    assert (comp["complete_rows"], comp["complete_pct"]) == (10, 90.91)
+    assert comp["null_counts"] == {"department": 1} and comp["all_null_columns"] == []
+    [dup] = rows_of(P.profile_duplicate_rows(datasets, pc))
+    assert dup["duplicate_rows"] == 0 and dup["total_rows"] == 11
+    card = {r["column_name"]: r for r in rows_of(P.profile_cardinality(P.column_cardinality(datasets, P.value_counts(pc))))}
+    assert (card["email"]["distinct_count"], card["email"]["repeated_rows"]) == (9, 4)
+    issues = rows_of(P.profile_type_issues(datasets, pc))
+    assert [(r["column_name"], r["invalid_pct"], r["examples"]) for r in issues] == [("salary", 9.09, ["n/a"])]
+    [anom] = rows_of(P.profile_bounds_anomalies(datasets, pc))
+    assert (anom["column_name"], anom["anomaly_count"], anom["examples"]) == ("age", 2, ["10", "150"])
+
+
+def test_payload_document(staff):
+    datasets, cells = staff
+    from vigil.plans.profiles import ProfileBatch
+
+    class _B:  # the batch interface the profile bundle reads
+        pass
+
+    b = _B()
+    b.datasets = datasets
+    b.landed = type("L", (), {"cells": cells})()
+    [row] = rows_of(ProfileBatch(b).payload)
+    doc = json.loads(row["document"])
+    assert set(doc) == {
+        "statisticalSummary", "completeness", "typeIssues", "uniqueness", "distributions", "boundsAnomalies", "sampleData"
+    }
+    assert doc["completeness"]["completeRowPercentage"] == 90.91
+    assert len(doc["sampleData"]["rows"]) == 11
