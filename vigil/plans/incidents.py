@@ -30,9 +30,13 @@ class IncidentBatch:
     spark: SparkSession
     folder: str
     until: object | None = None
+    frames: dict | None = None
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.folder, name)
+        if self.frames and name in self.frames:
+            df = self.frames[name]
+        else:
+            df = read_table(self.spark, self.folder, name)
         if self.until is not None and name in ("signals", "incident_actions"):
             df = df.filter(F.col("ingested_at") < F.lit(self.until).cast("timestamp"))
         return df

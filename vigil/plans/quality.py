@@ -38,6 +38,7 @@ class ArrivalBatch:
     folder: str
     env: str = "prod"
     notifications: DataFrame | None = None
+    arrivals: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -45,6 +46,8 @@ class ArrivalBatch:
     @cached_property
     def extracted(self) -> DataFrame:
         """Every record of every notification, rejects kept with a reason."""
+        if self.arrivals is not None:
+            return self.arrivals
         source = self.notifications if self.notifications is not None else self.table("notifications")
         return extract_arrivals(source)
 
