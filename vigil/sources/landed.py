@@ -215,7 +215,9 @@ def read_landed(lines: DataFrame, objects: DataFrame, delimiter: str = ",") -> L
     ``objects``: ``object_key, format`` (``csv`` or ``jsonl``; others are
     ignored here).  Lines of objects not listed are not read.
     """
-    tagged = lines.join(objects.select("object_key", "format"), "object_key", "inner")
+    # Rows sharing (object_key, line_no) are copies of one physical line.
+    distinct_lines = lines.select("object_key", "line_no", "line").dropDuplicates(["object_key", "line_no"])
+    tagged = distinct_lines.join(objects.select("object_key", "format"), "object_key", "inner")
     csv = read_csv(tagged.filter(F.col("format") == "csv").drop("format"), delimiter)
     jsonl = read_jsonl(tagged.filter(F.col("format") == "jsonl").drop("format"))
     return Landed(
