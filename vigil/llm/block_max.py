@@ -1,0 +1,57 @@
+"""Exact cosine search over sparse vectors by an inverted index whose blocks know their largest weights."""
+
+from __future__ import annotations
+
+import numpy as np
+
+#: Examples in a block.
+BLOCK = 128
+#: Blocks that are scored before the bounds are looked at again.
+_BLOCKS_AT_ONCE = 8
+
+
+def unit_rows(rows: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """Weights divided by the length of their row's vector."""
+    return weights / np.sqrt(np.bincount(rows, weights**2, n))[rows]
+
+
+class BlockMaxIndex:
+    """Postings (example and weight) of each term, cut where a new block of examples begins."""
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int, n_terms: int) -> None:
+        order = np.lexsort((rows, terms))
+        self.rows, self.weights, self.n_rows = rows[order], unit_rows(rows, weights, n_rows)[order], n_rows
+        self.blocks = -(-n_rows // BLOCK)
+        cells = terms[order] * self.blocks + self.rows // BLOCK
+        self.starts = np.searchsorted(cells, np.arange(n_terms * self.blocks + 1))
+        self.most = np.zeros(n_terms * self.blocks)
+        np.maximum.at(self.most, cells, self.weights)
+        self.most = self.most.reshape(n_terms, self.blocks)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples with the highest cosine above 0 to a unit vector, highest first, ties in the examples' order.
+
+        A block is skipped only if the sum of its largest weights shows that it can't hold a better example.
+        """
+        bounds = weights @ self.most[terms]
+        order = np.argsort(-bounds, kind="stable")
+        rows, scores = np.zeros(0, np.int64), np.zeros(0)
+        for i in range(0, len(order), _BLOCKS_AT_ONCE):
+            blocks = order[i : i + _BLOCKS_AT_ONCE]
+            least = scores[-1] if len(scores) == k else 0
+            blocks = blocks[(bounds[blocks] >= least - 1e-12) & (bounds[blocks] > 0)]
+            if not len(blocks):
+                break
+            total = np.zeros((len(blocks), BLOCK))
+            for term, weight in zip(terms, weights, strict=True):
+                for at, block in enumerate(blocks):
+                    low, high = self.starts[term * self.blocks + block : term * self.blocks + block + 2]
+                    total[at, self.rows[low:high] % BLOCK] += weight * self.weights[low:high]
+            at, place = np.nonzero(total)
+            found = blocks[at] * BLOCK + place
+            rows, scores = np.concatenate([rows, found]), np.concatenate([scores, total[at, place]])
+            keep = rows != without
+            rows, scores = rows[keep], scores[keep]
+            best = np.lexsort((rows, -np.round(scores, 12)))[:k]
+            rows, scores = rows[best], scores[best]
+        return rows, scores
