@@ -7,7 +7,7 @@ import numpy as np
 #: Examples in a block.
 BLOCK = 128
 #: Blocks that are scored before the bounds are looked at again.
-_BLOCKS_AT_ONCE = 8
+_BLOCKS_AT_ONCE = 16
 
 
 def unit_rows(rows: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
@@ -42,14 +42,13 @@ class BlockMaxIndex:
             blocks = blocks[(bounds[blocks] >= least - 1e-12) & (bounds[blocks] > 0)]
             if not len(blocks):
                 break
-            total = np.zeros((len(blocks), BLOCK))
-            for term, weight in zip(terms, weights, strict=True):
-                for at, block in enumerate(blocks):
-                    low, high = self.starts[term * self.blocks + block : term * self.blocks + block + 2]
-                    total[at, self.rows[low:high] % BLOCK] += weight * self.weights[low:high]
-            at, place = np.nonzero(total)
-            found = blocks[at] * BLOCK + place
-            rows, scores = np.concatenate([rows, found]), np.concatenate([scores, total[at, place]])
+            cells = (terms[:, None] * self.blocks + blocks).ravel()
+            low, n = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
+            ends = np.cumsum(n)
+            at = np.repeat(low - ends + n, n) + np.arange(ends[-1])
+            hit, where = np.unique(self.rows[at], return_inverse=True)
+            total = np.bincount(where, np.repeat(np.repeat(weights, len(blocks)), n) * self.weights[at])
+            rows, scores = np.concatenate([rows, hit]), np.concatenate([scores, total])
             keep = rows != without
             rows, scores = rows[keep], scores[keep]
             best = np.lexsort((rows, -np.round(scores, 12)))[:k]

@@ -23,11 +23,14 @@ from vigil.llm.words import Words, chunks, split_words
 
 #: Most labelled examples, and most terms of the vectors.
 EXAMPLE_ROWS, TERMS = 20_000, 4096
-#: Standard errors between a term's shares in toxic and other texts, from which on it counts, and its fewest examples.
-CLEARLY, FEWEST = 5.0, 4
+#: A term counts if its shares in toxic and other texts are so many standard errors apart, one is so many times the
+#: other, and it has so many examples.
+CLEARLY, TIMES, FEWEST = 5.0, 3.0, 4
 #: Lengths of word beginnings that are terms beside the whole word.
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
 NEIGHBOURS = 15
+#: Examples whose votes the curve from votes to probabilities is fitted on.
+CURVE_ROWS = 2000
 #: A beginning is written with a star after it, which tells it from a whole word.
 _NOTHING, _MORE = pa.scalar("", pa.large_string()), pa.scalar("*", pa.large_string())
 _MARKS = ".,;:!?\"'()[]{}*%$#&|<>-_"
@@ -85,7 +88,7 @@ def choose_terms(examples: DataFrame) -> pa.Array:
     share, other = F.col("toxic") / toxic_rows, (F.col("n") - F.col("toxic")) / (rows - toxic_rows)
     pooled = (F.col("n") + 1) / (rows + 2)
     apart = F.abs(share - other) / F.sqrt(pooled * (1 - pooled) * (1 / toxic_rows + 1 / (rows - toxic_rows)))
-    clear = counted.withColumn("apart", apart).where(F.col("apart") >= CLEARLY)
+    clear = counted.withColumn("apart", apart).where((F.col("apart") >= CLEARLY) & (F.greatest(share, other) >= TIMES * F.least(share, other)))
     return clear.orderBy(F.desc("apart"), "term").limit(TERMS).toArrow()["term"].combine_chunks().cast(pa.large_string())
 
 
@@ -171,6 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = EXAMPLE_ROWS) -
     if len(terms):
         unit, ends = unit_rows(row, weights, len(found)), np.cumsum(lengths)
         some = np.flatnonzero(lengths)
+        some = np.sort(np.random.default_rng(7).permutation(some)[:CURVE_ROWS])
         votes = [model.vote(term[e - n : e], unit[e - n : e], i)[0] for i, e, n in zip(some, ends[some], lengths[some], strict=True)]
         model.curve = _curve(np.clip(votes, 1e-3, 1 - 1e-3), toxic[some])
     return model
