@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.frames import free_name
+from vigil.llm.frames import free_name, join_small
 from vigil.llm.words import chunks, segment_sums
 from vigil.session import materialize
 
@@ -117,7 +117,8 @@ class ContextTree:
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, ContextTree]:
     """A context tree for each language tag in docs, from counts over all their whole texts."""
     counts = materialize(count_windows(docs, text, lang))
-    common = counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang"))).where(F.col("n") >= LEAST_SHARE * F.col("total"))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    common = join_small(counts, totals, lambda a, b: a["lang"] == b["lang"]).where(F.col("n") >= LEAST_SHARE * F.col("total"))
     table = common.select("lang", "code", "n").toPandas()
     return {name: ContextTree(rows["code"].to_numpy(), rows["n"].to_numpy()) for name, rows in table.groupby("lang")}
 
