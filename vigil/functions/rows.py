@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import materialize
+
 DEFAULT_BLOCK = 1 << 13
 
 
@@ -66,12 +68,13 @@ def number_rows(
 def global_row_number(df: DataFrame, order: list, out: str = "line_no") -> DataFrame:
     """1-based position of every row in a total order, without a single-partition window.
 
-    Rows are range-partitioned and sorted by ``order``; a tiny table of
-    per-partition counts gives each partition its offset, and rows are
-    numbered inside their partition.  ``order`` must be a total order (end
+    Rows are range-partitioned by ``order`` and written with the number of
+    their partition, so that a later change of partitions can't mix them up.  A
+    tiny table of per-partition counts gives each partition its offset, and rows
+    are numbered inside their partition.  ``order`` must be a total order (end
     it with a unique column).
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__part", F.spark_partition_id())
+    sorted_df = materialize(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
     counts = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__off",

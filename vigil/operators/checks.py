@@ -35,20 +35,20 @@ EVIDENCE_LIMIT = 10
 FIRST_BLANK_ROWS = 5
 
 
-@F.pandas_udf(T.BooleanType())
-def _regex_compiles(patterns: pd.Series) -> pd.Series:
-    """True when a contract's header pattern is a valid regular expression."""
+@F.pandas_udf(T.StringType())
+def _first_match(headers: pd.Series, patterns: pd.Series) -> pd.Series:
+    """The first header that a pattern matches from its start, in any case; null if the pattern is missing or invalid."""
 
-    def ok(p):
-        if p is None:
-            return False
+    def first(columns, pattern):
+        if not pattern or columns is None:
+            return None
         try:
-            re.compile(p)
-            return True
+            matches = re.compile(pattern, re.IGNORECASE).match
         except re.error:
-            return False
+            return None
+        return next((c for c in columns if c is not None and matches(c)), None)
 
-    return patterns.map(ok).astype(bool)
+    return pd.Series([first(c, p) for c, p in zip(headers, patterns, strict=True)], dtype=object)
 
 
 def effective(datasets: DataFrame) -> DataFrame:
@@ -73,13 +73,8 @@ def match_columns(datasets: DataFrame) -> DataFrame:
     """Map each contract column to a header: exact, case-insensitive (last wins), pattern (first wins)."""
     cc = contract_columns(datasets)
     ci = F.try_element_at(F.filter("columns", lambda h: F.lower(h) == F.lower(F.col("name"))), F.lit(-1))
-    pattern_ok = F.col("pattern").isNotNull() & (F.col("pattern") != "") & _regex_compiles(F.col("pattern"))
-    by_pattern = F.try_element_at(
-        F.filter("columns", lambda h: F.regexp_like(h, F.concat(F.lit("(?i)^(?:"), F.col("pattern"), F.lit(")")))),
-        F.lit(1),
-    )
     staged = cc.withColumn("__exact", F.array_contains("columns", F.col("name"))).withColumn("__ci", ci)
-    staged = staged.withColumn("__pat", F.when(~F.col("__exact") & F.col("__ci").isNull() & pattern_ok, by_pattern))
+    staged = staged.withColumn("__pat", F.when(~F.col("__exact") & F.col("__ci").isNull(), _first_match("columns", "pattern")))
     header = F.when(F.col("__exact"), F.col("name")).otherwise(F.coalesce("__ci", "__pat"))
     how = (
         F.when(F.col("__exact"), "exact")
@@ -331,15 +326,24 @@ def bounded_values(datasets: DataFrame, cells: DataFrame) -> DataFrame:
     ts_min = F.when(F.col("min_num").isNull(), C.parse_iso_timestamp(F.col("min")))
     ts_max = F.when(F.col("max_num").isNull(), C.parse_iso_timestamp(F.col("max")))
     nmin, nmax = num_bound("min", "min_num"), num_bound("max", "max_num")
+    whole = t.isin(*C.INTEGER_TYPES) & v.rlike(C.INTEGER_TEXT)  # compared exactly, however large
+    whole_value = C.parse_integer(v)
+
+    def whole_bound(text: str, number: str) -> Column:
+        exact = C.parse_integer(F.col(text))
+        return F.coalesce(exact, F.when(F.col(number) < 0, F.ceil(number)).otherwise(F.floor(number)).cast("decimal(38,0)"))
+
     finite = ~F.isnan(num_value)
     below = (
         F.when(t == "date", date_value < date_min)
         .when(t == "datetime", ts_value < ts_min)
+        .when(whole, whole_value < whole_bound("min", "min_num"))
         .otherwise(finite & (num_value < nmin))
     )
     above = (
         F.when(t == "date", date_value > date_max)
         .when(t == "datetime", ts_value > ts_max)
+        .when(whole, whole_value > whole_bound("max", "max_num"))
         .otherwise(finite & (num_value > nmax))
     )
     return j.withColumn("below", F.coalesce(below, F.lit(False))).withColumn("above", F.coalesce(above, F.lit(False)))
@@ -390,7 +394,7 @@ def failed_rules(datasets: DataFrame, cells: DataFrame, sample_rows: int | None
     )
     mism = schema_mismatches(datasets, cells, sample_rows)
     mism_counts = mism.groupBy("object_key", "contract_column", "pos").agg(
-        F.least(F.count(F.lit(1)), F.lit(MISMATCHES_PER_COLUMN)).cast("bigint").alias("failed_count")
+        F.count(F.lit(1)).alias("failed_count")
     )
     mism_ev = _first_values(mism, ["object_key", "contract_column"], "row_no", F.col("value"))
     types = mism_counts.join(mism_ev, ["object_key", "contract_column"]).select(

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from vigil.functions.rows import global_row_number
 
 REOPEN_WINDOW_SECONDS = 24 * 3600
+MICROS = 1_000_000
 ACK_EDIT_THROTTLE_SECONDS = 300
 ACTIVE_STATUSES = ["open", "acknowledged", "snoozed"]
 KNOWN_ACTIONS = ["acknowledge", "assign", "snooze", "close"]
@@ -38,7 +39,7 @@ KNOWN_ACTIONS = ["acknowledge", "assign", "snooze", "close"]
 # Message normalization, applied in this order after lowercasing and
 # stripping: run ids, UUIDs (versions 1-5), ISO timestamps, whole-word digit
 # runs, white-space runs.
-RUN_ID_PATTERN = r"(?iU)\brun[_ -]?id[:=]?\s*[a-z0-9-]+\b"
+RUN_ID_PATTERN = r"(?iU)\brun[ _-]id\s*[=:]\s*[\w.-]*\w"
 UUID_PATTERN = r"(?i)\b[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\b"
 TIMESTAMP_PATTERN = r"(?iU)\b\d{4}-\d{2}-\d{2}[t ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:z|[+-]\d{2}:?\d{2})?\b"
 NUMBER_PATTERN = r"(?U)\b\d+\b"
@@ -240,10 +241,10 @@ def replay_events(fingerprinted: DataFrame, actions: DataFrame) -> DataFrame:
     marker = F.when(F.col("kind").isin("close", "snooze", "signal"), F.struct(F.col("kind").alias("k"), F.col("at").alias("t")))
     ev = ev.withColumn("__prev", _last(marker, before))
     closed_before = F.coalesce(F.col("__prev.k") == "close", F.lit(False))
-    gap = F.unix_seconds(F.col("at")) - F.unix_seconds(F.col("__prev.t"))
+    gap = F.unix_micros(F.col("at")) - F.unix_micros(F.col("__prev.t"))
     first = F.col("__prev").isNull() & is_signal
-    new_group = is_signal & (first | (closed_before & (gap > REOPEN_WINDOW_SECONDS)))
-    reopen = is_signal & closed_before & (gap <= REOPEN_WINDOW_SECONDS)
+    new_group = is_signal & (first | (closed_before & (gap > REOPEN_WINDOW_SECONDS * MICROS)))
+    reopen = is_signal & closed_before & (gap <= REOPEN_WINDOW_SECONDS * MICROS)
     ev = ev.withColumn("new_group", F.coalesce(new_group, F.lit(False))).withColumn(
         "reopen", F.coalesce(reopen, F.lit(False))
     )
@@ -297,7 +298,9 @@ def replay_groups(ev: DataFrame, owners: DataFrame) -> DataFrame:
     own = owners.select(
         "tenant_id", "job_name", F.col("owner_user_id").alias("__owner"), F.col("team_id").alias("__team")
     )
-    opener = ev.filter("new_group").join(own, ["tenant_id", "job_name"], "left").select(
+    opened = ev.filter("new_group").alias("e")
+    same_job = F.col("e.tenant_id").eqNullSafe(own["tenant_id"]) & F.col("e.job_name").eqNullSafe(own["job_name"])
+    opener = opened.join(own, same_job, "left").select(
         "group_id",
         "__owner",
         "__team",
@@ -461,9 +464,10 @@ def incident_detail(groups: DataFrame, fingerprinted: DataFrame, activity: DataF
         .agg(F.sort_array(F.collect_list(F.struct(F.col("seq"), F.col("__r"))), asc=False).alias("__a"))
         .select("group_id", F.transform("__a", lambda x: x["seq"]).alias("activity_seqs"))
     )
+    keyed = groups.select(*KEY, "group_id").alias("g")
+    same_key = F.col("g.tenant_id").eqNullSafe(recent["tenant_id"]) & (F.col("g.fingerprint") == recent["fingerprint"])
     return (
-        groups.select(*KEY, "group_id")
-        .join(recent, KEY, "left")
+        keyed.join(recent, same_key, "left")
         .join(acts, "group_id", "left")
         .select(
             "group_id",
@@ -488,8 +492,8 @@ def due_reminders(groups: DataFrame, chat_ids: DataFrame, as_of, reminders: Data
         g = g.join(last, "group_id", "left")
     else:
         g = g.withColumn("last_reminded_at", F.lit(None).cast("timestamp"))
-    age = F.unix_seconds(now) - F.unix_seconds(F.col("first_seen_at"))
-    since_last = F.unix_seconds(now) - F.unix_seconds(F.col("last_reminded_at"))
+    age = (F.unix_micros(now) - F.unix_micros(F.col("first_seen_at"))) / MICROS
+    since_last = (F.unix_micros(now) - F.unix_micros(F.col("last_reminded_at"))) / MICROS
     never = F.col("last_reminded_at").isNull()
     rule1 = (F.col("severity") <= 1) & never & (age >= 2 * 3600)
     rule2 = (F.col("severity") <= 2) & (age >= 8 * 3600) & (never | (since_last >= 8 * 3600))

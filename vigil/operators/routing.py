@@ -61,19 +61,19 @@ def route_keys(arrivals: DataFrame) -> DataFrame:
     """
     parts = F.split(F.regexp_replace(F.col("key"), "^/+|/+$", ""), "/", -1)
     staged = arrivals.withColumn("__p", parts).withColumn("__n", F.size("__p"))
-    p = F.col("__p")
+    part = lambda i: F.get("__p", F.lit(i))
     n = F.col("__n")
-    canonical = (n >= 6) & (p[0] == "agency") & (p[2] == "files")
-    legacy = (n >= 2) & p[0].isin(*LEGACY_PREFIXES)
+    canonical = (n >= 6) & (part(0) == "agency") & (part(2) == "files")
+    legacy = (n >= 2) & part(0).isin(*LEGACY_PREFIXES)
     single = n == 1
-    date_text = p[4]
+    date_text = part(4)
     canon_date = F.when(
         date_text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_timestamp(date_text, F.lit("yyyy-M-d")).cast("date")
     )
-    hour_text = p[5]
+    hour_text = part(5)
     canon_hour = F.when(hour_text.rlike(INTEGER_TEXT), F.trim(hour_text).try_cast("int"))
     clock = F.coalesce(F.col("last_modified"), F.col("received_at"))
-    last = F.element_at(p, -1)
+    last = F.element_at("__p", -1)
     error = (
         F.when(canonical & canon_date.isNull(), F.lit("date"))
         .when(canonical & (canon_hour.isNull() | (canon_hour < 0) | (canon_hour > 23)), F.lit("hour"))
@@ -82,8 +82,8 @@ def route_keys(arrivals: DataFrame) -> DataFrame:
     ok = error.isNull()
     return staged.select(
         *[c for c in arrivals.columns],
-        F.when(ok, F.when(canonical | legacy, p[1]).otherwise(F.lit(""))).alias("tenant_slug"),
-        F.when(ok, F.when(canonical, p[3]).otherwise(last)).alias("file_name"),
+        F.when(ok, F.when(canonical | legacy, part(1)).otherwise(F.lit(""))).alias("tenant_slug"),
+        F.when(ok, F.when(canonical, part(3)).otherwise(last)).alias("file_name"),
         F.when(ok, F.when(canonical, canon_date).otherwise(F.to_date(clock))).alias("run_date"),
         F.when(ok, F.when(canonical, canon_hour).otherwise(F.hour(clock))).cast("int").alias("run_hour"),
         F.when(

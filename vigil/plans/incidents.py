@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import incidents as G
-from vigil.session import configure, materialize, read_table, work_dir
+from vigil.session import configure, materialize, read_table, read_written, work_dir
 
 
 @dataclass
@@ -155,13 +155,6 @@ def daily_digest_table(spark: SparkSession, folder: str, date=None) -> DataFrame
     return G.daily_digest(b.lifecycle.groups, date).select("line_no", "group_id", "status", "severity")
 
 
-def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def send_reminders(spark: SparkSession, folder: str, as_of, state_dir: str) -> DataFrame:
     """Find groups owed a reminder at ``as_of``, stamp them and log ``dm_reminded`` activity.
 
@@ -170,7 +163,7 @@ def send_reminders(spark: SparkSession, folder: str, as_of, state_dir: str) -> D
     stamps and returns no rows.
     """
     b = _batch(spark, folder)
-    stamps = _read_optional(spark, f"{state_dir}/reminders", "group_id string, reminded_at timestamp")
+    stamps = read_written(spark, f"{state_dir}/reminders", "group_id string, reminded_at timestamp")
     due = G.due_reminders(b.lifecycle.groups, b.table("chat_ids"), as_of, stamps)
     due = materialize(due.withColumn("reminded_at", F.lit(as_of).cast("timestamp")))
     due.select("group_id", "reminded_at").write.mode("append").parquet(f"{state_dir}/reminders")
@@ -189,7 +182,7 @@ def send_daily_digest(spark: SparkSession, folder: str, date, state_dir: str) ->
     day = _dt.date.fromisoformat(str(date))
     end = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time())
     b = _batch(spark, folder, until=end)
-    sent = _read_optional(spark, f"{state_dir}/digests", "digest_date date")
+    sent = read_written(spark, f"{state_dir}/digests", "digest_date date")
     lines = materialize(G.daily_digest(b.lifecycle.groups, day, sent))
     lines.select(F.lit(day).cast("date").alias("digest_date")).limit(1).write.mode("append").parquet(f"{state_dir}/digests")
     lines.select(

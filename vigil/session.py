@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clocks, adaptive execution (runtime
 # broadcast of small join sides, skew splitting, partition coalescing),
@@ -49,8 +50,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written state.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the session has none (a local run or a test) is a fresh local folder
-    created and registered as the checkpoint folder.
+    when the session has none and runs on this machine alone is a fresh local
+    folder created and registered as the checkpoint folder.  Executors elsewhere could
+    not read that, so a cluster without the setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -59,6 +61,9 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="vigil-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -69,6 +74,16 @@ def read_table(spark: SparkSession, folder: str, name: str):
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows that earlier runs wrote to ``path``; none if nothing was written yet.  Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
