@@ -8,6 +8,8 @@ import numpy as np
 
 #: Words before that predict the next.
 CONTEXT = 3
+#: Steps that training takes on each chunk of texts at least.
+LEAST_STEPS = 100
 _ROWS_AT_ONCE = 8192
 
 
@@ -67,11 +69,12 @@ class Trainer:
         self.model, self.rate, self.noise, self.batch = model.filled(model.flat().copy()), rate, noise, batch
         self.random, self.shares = np.random.default_rng(seed), shares
         self.log_noise = np.log(noise * shares).astype("f4")
-        self.squares = self.model.filled(np.full(model.flat().shape, 1e-2))
+        self.squares = self.model.filled(np.full(model.flat().shape, 1e-4))
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> None:
-        """One pass over rows in random order; weights say how often each row occurred."""
-        order = self.random.permutation(len(targets))
+        """Pass over rows in random order, again and again if they are few; weights say how often each row occurred."""
+        passes = max(1, LEAST_STEPS * self.batch // max(len(targets), self.batch))
+        order = np.concatenate([self.random.permutation(len(targets)) for _ in range(passes)])
         noise = self.random.choice(len(self.shares), (len(order) // self.batch + 1, self.noise), p=self.shares)
         for k, i in enumerate(range(0, len(order), self.batch)):
             rows = order[i : i + self.batch]
