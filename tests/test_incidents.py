@@ -51,3 +51,17 @@ def test_only_run_ids_with_a_sign_are_masked(spark):
     messages = ["Run ID: ab-12 failed", "run_id=77 failed", "run id missing"]
     got = G.fingerprint_signals(spark.createDataFrame([_signal(i, 0, 1, m) for i, m in enumerate(messages)], SIGNALS))
     assert [r["normalized_message"] for r in rows_of(got, "seq")] == ["run_id <n> failed", "run_id <n> failed", "run id missing"]
+
+
+def test_response_times_count_groups_and_take_medians(spark):
+    later = lambda minutes: START + dt.timedelta(minutes=minutes)
+    actions = [
+        (10, later(30), 1, "acknowledge", "u1", None, None, None),
+        (11, later(90), 2, "acknowledge", "u1", None, None, None),
+        (12, later(100), 2, "close", "u1", None, None, None),
+    ]
+    _, life = _replay(spark, [_signal(1, 0, None, "disk full"), _signal(2, 0, None, "no route"), _signal(3, 0, 7)], actions)
+    got = {r["tenant_id"]: r for r in rows_of(G.response_times(life.groups, life.activity))}
+    assert (got[None]["incidents"], got[None]["acknowledged"], got[None]["closed"], got[None]["reopened"]) == (2, 2, 1, 0)
+    assert (got[None]["median_ack_seconds"], got[None]["median_close_seconds"]) == (3600, 6000)
+    assert got[7]["incidents"] == 1 and got[7]["median_ack_seconds"] is None

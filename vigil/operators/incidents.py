@@ -412,6 +412,27 @@ def _throttled_ack_edits(ev: DataFrame) -> DataFrame:
     )
 
 
+def response_times(groups: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per tenant and job: groups, how many were reopened, acknowledged and closed, and median seconds to the last two.
+
+    Times run from a group's opening to its first change of that kind; groups without one don't count in a median.
+    """
+    first = lambda action: F.min(F.when(F.col("action") == action, F.unix_micros("at")))
+    changes = activity.groupBy("group_id").agg(*(first(a).alias(a) for a in ("opened", "reopened", "acknowledged", "closed")))
+    seconds = lambda action: F.median((F.col(action) - F.col("opened")) / MICROS)
+    return (
+        groups.select("group_id", "tenant_id", "job_name")
+        .join(changes, "group_id", "left")
+        .groupBy("tenant_id", "job_name")
+        .agg(
+            F.count(F.lit(1)).alias("incidents"),
+            *(F.count(a).alias(a) for a in ("reopened", "acknowledged", "closed")),
+            seconds("acknowledged").alias("median_ack_seconds"),
+            seconds("closed").alias("median_close_seconds"),
+        )
+    )
+
+
 def search_incidents(
     groups: DataFrame,
     status: str | None = None,

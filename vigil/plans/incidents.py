@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,8 +107,8 @@ def route_owners_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_incidents_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current incident groups after replaying every signal and action."""
-    return _batch(spark, folder).lifecycle.groups.select(*GROUP_COLUMNS)
+    """Current incident groups after replaying every signal and action; all logs go to a new folder."""
+    return write_incident_job(spark, folder, f"{work_dir(spark)}/incidents-{uuid4().hex}")
 
 
 def incident_lifecycle_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +128,12 @@ def notification_outbox_table(spark: SparkSession, folder: str) -> DataFrame:
     return _batch(spark, folder).lifecycle.outbox
 
 
+def response_times_table(spark: SparkSession, folder: str) -> DataFrame:
+    """How long people took to acknowledge and close the incidents of each tenant and job."""
+    life = _batch(spark, folder).lifecycle
+    return G.response_times(life.groups, life.activity)
+
+
 def search_incidents_table(spark: SparkSession, folder: str, **filters) -> DataFrame:
     """Groups matching the given filters, newest first (all groups without filters)."""
     groups = _batch(spark, folder).lifecycle.groups
@@ -204,11 +211,11 @@ def send_daily_digest_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_incident_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Batch job: write fingerprinted signals, groups, the activity log and the outbox under ``out_dir``."""
+    """Write fingerprinted signals, groups, the activity log and the outbox into the new folder ``out_dir``."""
     b = _batch(spark, folder)
-    b.fingerprinted.write.mode("overwrite").parquet(f"{out_dir}/signals")
+    b.fingerprinted.write.parquet(f"{out_dir}/signals")
     life = b.lifecycle
-    life.groups.write.mode("overwrite").parquet(f"{out_dir}/groups")
-    life.activity.write.mode("overwrite").parquet(f"{out_dir}/activity")
-    life.outbox.write.mode("overwrite").parquet(f"{out_dir}/outbox")
+    life.groups.write.parquet(f"{out_dir}/groups")
+    life.activity.write.parquet(f"{out_dir}/activity")
+    life.outbox.write.parquet(f"{out_dir}/outbox")
     return life.groups.select(*GROUP_COLUMNS)

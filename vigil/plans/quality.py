@@ -13,6 +13,7 @@ input tables as ``<name>.parquet`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,8 +24,9 @@ from vigil.functions.contract import with_contract
 from vigil.operators import checks as K
 from vigil.operators import routing as R
 from vigil.operators import scoring as S
+from vigil.operators.gaps import find_gaps
 from vigil.session import configure, materialize, read_table
-from vigil.sources.landed import Landed, read_landed
+from vigil.sources.landed import Landed, malformed_json_lines, read_landed
 from vigil.sources.notifications import extract_arrivals
 
 READABLE_FORMATS = ["csv", "jsonl"]
@@ -189,9 +191,24 @@ def ingest_jsonl_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jsonl_warnings_table(spark: SparkSession, folder: str) -> DataFrame:
-    """One warning row per bad JSONL line."""
+    """Every malformed line of the landed JSON Lines objects, with the reason."""
+    lines = read_table(configure(spark), folder, "landed_lines").select("object_key", "line_no", "line")
+    never = F.lit(None).cast("timestamp")
+    keys = lines.select(F.col("object_key").alias("key"), never.alias("last_modified"), never.alias("received_at"))
+    routed = R.route_keys(keys.distinct()).where("format = 'jsonl'").select(F.col("key").alias("object_key"))
+    return malformed_json_lines(lines.join(routed, "object_key", "left_semi"))
+
+
+def missing_files_table(spark: SparkSession, folder: str, last_day: dt.date | None = None) -> DataFrame:
+    """Days on which a monitored file did not arrive, one row for each unbroken gap.
+
+    A file is due every day from its registration to last_day, by default the latest run date of any arrival.
+    """
     b = _batch(spark, folder)
-    return read_landed(b.table("landed_lines"), b.objects.filter(F.col("format") == "jsonl")).warnings
+    routed = R.route_keys(b.extracted.where("status = 'ok'")).where("error is null")
+    arrived = materialize(routed.join(b.resolved_files.select("key", "file_id"), "key", "left").select("file_id", "run_date").distinct())
+    last = F.lit(last_day or arrived.agg(F.max("run_date")).first()[0]).cast("date")
+    return find_gaps(b.table("monitored_files").where("not coalesce(is_suppressed, false)"), arrived, last)
 
 
 def parse_report_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -225,3 +225,19 @@ def read_landed(lines: DataFrame, objects: DataFrame, delimiter: str = ",") -> L
         datasets=csv.datasets.unionByName(jsonl.datasets),
         warnings=jsonl.warnings,
     )
+
+
+def malformed_json_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are not exactly one JSON object: ``object_key, line_no, reason, line``; blank lines are skipped.
+
+    ``reason`` is ``not_object`` for one complete value of another kind, else ``invalid_json``.  A parser stops after
+    the first value, so each line is parsed inside an array and inside an object: only one complete value fits both.
+    """
+    text = strip(F.col("line"))
+    # The words below count as numbers.  Replacing them inside strings as well leaves a string a string.
+    plain = F.regexp_replace(text, r"(?<![^\s\[:,])(?:-?Infinity|NaN)(?![^\s\],}])", "0")
+    fits = lambda before, after: F.try_parse_json(F.concat(F.lit(before), plain, F.lit(after))).isNotNull()
+    complete = fits("[", "]") & fits('{"v":', "}")
+    reason = F.when(~complete, "invalid_json").when(~text.startswith("{"), "not_object")
+    found = lines.where(text != "").select("object_key", "line_no", reason.alias("reason"), "line")
+    return found.where(F.col("reason").isNotNull()).distinct()
