@@ -78,7 +78,7 @@ def _prune(rule: Rule, table: dict[str, np.ndarray], bad: np.ndarray) -> tuple[R
 def learn_decision_list(
     table: dict[str, np.ndarray], keep: np.ndarray, min_precision: float = 0.9, min_covered: int = 3,
     most_rules: int = 24, most_conditions: int = 4, cuts: int = 64, seed: int = 7,
-) -> DecisionList:
+) -> DecisionList:
     """Learn which rows to reject (keep is false). Without enough rows of both kinds, the list is empty."""
     bad, rules, part = ~np.asarray(keep, bool), [], np.random.default_rng(seed).random(len(keep))
     left, misses = np.ones(len(bad), bool), 0

@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame, text: str
         "doc_id", "text_hash", "n_tokens", (F.col("n_known") + F.when(F.col("n").isNotNull(), times).otherwise(0)).alias("n_known"),
         (F.col("base_score") + times * F.log10((seen + 1) / F.lit(whole))).alias("base_score"),
         (F.col("score") + times * F.log10((seen + 1) / F.lit(rest))).alias("score"),
-    )
+    )
     copies = F.count_if(F.col("n_tokens") > 0)
     whole_texts = parts.groupBy("doc_id", "text_hash").agg(copies.alias("copies"), *(F.sum(c).alias(c) for c in names[4:]))
     each = whole_texts.select("doc_id", "copies", *((F.col(c) / F.col("copies")).cast("long" if c.startswith("n_") else "double").alias(c) for c in names[4:]))

@@ -84,7 +84,7 @@ def _lasso(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple[fl
 def learn_rule_ensemble(
     table: dict[str, np.ndarray], label: np.ndarray, trees: int = 24, depth: int = 3, penalty: float = 5e-4,
     shrink: float = 0.3, cuts: int = 48, steps: int = 1500, seed: int = 7,
-) -> RuleEnsemble:
+) -> RuleEnsemble:
     """Fit on rows labelled 0 or 1. With one label only, or no rows, the score is a constant."""
     y = np.asarray(label, float)
     start = (y.sum() + 1) / (len(y) + 2)

@@ -19,7 +19,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RATIOS = (
     "mean_word_chars", "symbols_per_word", "repeat_share", "dup_lines_per_100_words", "distinct_share",
     "next_same_share", "upper_share", "digit_share", "mark_share", "shout_share", "words_per_line",
-)
+)
 SCHEMA = ", ".join([f"{name} bigint" for name in COUNTS] + [f"{name} double" for name in RATIOS])
 
 _CLASSES = {"space": WHITE_SPACE, "symbol": SYMBOLS, "mark": ".,;:!?\"'()-", "shout": "!?", "line": "\n"}
@@ -90,7 +90,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "next_same_share": _ratio(words.sums(same), n_words), "upper_share": _ratio(n["upper"], word_chars),
         "digit_share": _ratio(n["digit"], word_chars), "mark_share": _ratio(n["mark"], word_chars),
         "shout_share": _ratio(n["shout"], word_chars), "words_per_line": n_words / (n["line"] + 1),
-    }
+    }
 
 
 def text_statistics(text: Column) -> Column:
