@@ -49,12 +49,13 @@ def test_base_counts(spark):
 def test_encoder_gives_the_merges_of_the_tokenizers_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
-    encoder, library, random = bpe.Encoder(definition), Tokenizer.from_str(definition), Random(3)
+    encoder, decoder = bpe.Encoder(definition), bpe.Decoder(definition)
+    library, random = Tokenizer.from_str(definition), Random(3)
     for k in range(1500):
         text = "".join(random.choice("aeiou tnhrs" if k % 2 else "ab 'sé\n漢 -=0") for _ in range(random.randrange(50))) + "<|endoftext|>" * (k % 7 == 0)
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
-        assert encoder.decode(encoder.encode(text)).decode() == text
+        assert decoder.decode(encoder.encode(text)).decode() == text
 
 
 def test_block_max_search_is_exact():

@@ -37,16 +37,20 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _vocabulary(tokenizer: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of ordinary tokens by their bytes, and of special tokens by their text."""
+    to_byte, special = byte_characters(), {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    vocabulary = tokenizer["model"]["vocab"].items()
+    return {bytes(map(to_byte.__getitem__, t)): i for t, i in vocabulary if t not in special}, special
+
+
 class Encoder:
     """A vocabulary with its merges, as read from a tokenizer file."""
 
     def __init__(self, definition: str) -> None:
         tokenizer = json.loads(definition)
-        model, to_byte = tokenizer["model"], byte_characters()
-        special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+        model, (ids, special) = tokenizer["model"], _vocabulary(tokenizer)
         self.special = {content: i.to_bytes(4, "little") for content, i in special.items()}
-        self.bytes_of = {i: bytes(map(to_byte.__getitem__, t)) for t, i in model["vocab"].items() if t not in special}
-        ids = {token: i for i, token in self.bytes_of.items()}
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.merged = {(model["vocab"][a], model["vocab"][b]): rank for rank, (a, b) in enumerate(pairs)}
         self.parts = {model["vocab"][a + b]: (model["vocab"][a], model["vocab"][b], rank) for rank, (a, b) in reversed([*enumerate(pairs)])}
@@ -60,16 +64,10 @@ class Encoder:
         self.length_of = {i: n for n, i in usable.values()}
         self.reach = max(self.length_of.values())
         self.packed = {i: i.to_bytes(4, "little") for i in self.length_of}
-        self.bytes_of |= {i: content.encode() for content, i in special.items()}
         self.compatible = lru_cache(KEPT_PAIRS)(self._compatible)
         self.split = regex.compile(PIECES).findall
         self.at_special = regex.compile("|".join(f"({regex.escape(s)})" for s in sorted(special, key=len, reverse=True)) or "(?!)")
         self.known: dict[str, bytes] = {}
-        lengths = np.zeros(max(self.bytes_of) + 2, np.int64)
-        for i, token in self.bytes_of.items():
-            lengths[i + 1] = len(token)
-        self.offsets = np.cumsum(lengths)
-        self.data = np.frombuffer(b"".join(self.bytes_of[i] for i in sorted(self.bytes_of)), np.uint8)
 
     def _compatible(self, left: int, right: int, undone: float = float("inf")) -> bool:
         """Whether merging the two tokens' joined bytes leaves exactly these two, before any merge of rank `undone`.
@@ -130,8 +128,21 @@ class Encoder:
                 out.extend([known.get(piece) or self._piece_ids(piece) for piece in self.split(part)])
         return b"".join(out)
 
+
+class Decoder:
+    """The bytes of all tokens in one row, and where each token's begin."""
+
+    def __init__(self, definition: str) -> None:
+        ids, special = _vocabulary(json.loads(definition))
+        bytes_of = {i: token for token, i in ids.items()} | {i: content.encode() for content, i in special.items()}
+        lengths = np.zeros(max(bytes_of) + 2, np.int64)
+        for i, token in bytes_of.items():
+            lengths[i + 1] = len(token)
+        self.offsets = np.cumsum(lengths)
+        self.data = np.frombuffer(b"".join(bytes_of[i] for i in sorted(bytes_of)), np.uint8)
+
     def decode(self, ids: bytes) -> bytes:
-        """Bytes of the tokens, gathered through the table of token offsets."""
+        """Bytes of packed token ids."""
         tokens = np.frombuffer(ids, "<u4")
         starts, lengths = self.offsets[tokens], self.offsets[tokens + 1] - self.offsets[tokens]
         ends = np.cumsum(lengths)
@@ -143,6 +154,11 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+@lru_cache(1)
+def _decoder(definition: str) -> Decoder:
+    return Decoder(definition)
+
+
 def read_tokenizer(spark: SparkSession, path: str) -> str:
     """The text of a tokenizer file, from a path of the machine that starts the job or one that Spark reads."""
     if os.path.exists(path):
@@ -173,8 +189,8 @@ def decode_ids(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
-        encoder = _encoder(tokenizer)
-        return pa.array([encoder.decode(i.as_py() or b"").decode("utf-8", "replace") for i in packed], pa.string())
+        decoder = _decoder(tokenizer)
+        return pa.array([decoder.decode(i.as_py() or b"").decode("utf-8", "replace") for i in packed], pa.string())
 
     return decode(ids)
 
