@@ -65,3 +65,44 @@ def test_response_times_count_groups_and_take_medians(spark):
     assert (got[None]["incidents"], got[None]["acknowledged"], got[None]["closed"], got[None]["reopened"]) == (2, 2, 1, 0)
     assert (got[None]["median_ack_seconds"], got[None]["median_close_seconds"]) == (3600, 6000)
     assert got[7]["incidents"] == 1 and got[7]["median_ack_seconds"] is None
+
+
+def test_recent_signals_of_a_busy_key_are_counted_exactly(spark):
+    # 700 signals of one key over six days, many late, repeated or exactly a day apart; and one of another key
+    hours = [(i * 37) % 144 if i % 3 else i // 5 for i in range(700)]
+    marked = G.fingerprint_signals(spark.createDataFrame([*(_signal(i, h) for i, h in enumerate(hours)), _signal(700, 0, 7)], SIGNALS))
+    got = {r["seq"]: r["count_24h"] for r in rows_of(G.signal_count_24h(marked))}
+    assert got == {**{i: sum(e >= h - 24 for e in hours[: i + 1]) for i, h in enumerate(hours)}, 700: 1}
+
+
+def test_groups_agree_with_a_replay_one_event_after_another(spark):
+    # made-up severities; every 40th event is an action on the first signal
+    signals, actions, groups = [], [], []
+    kinds = ["acknowledge", "close", "close", "snooze", "close"]
+    closed = None
+    for seq in range(1, 600):
+        at = START + dt.timedelta(hours=seq + 48 * ((seq - 1) // 80))  # two quiet days after every 80th event
+        if seq % 40 == 0:
+            kind = kinds[seq // 40 % 5]
+            actions.append((seq, at, 1, kind, "u2", None, None, None))
+            closed = at if kind == "close" else None if kind == "snooze" else closed
+            continue
+        severity = 1 + (seq * 7) % 5
+        signals.append((seq, at, at, severity, *_signal(seq, 0)[4:]))
+        if not groups or (closed and at - closed > dt.timedelta(hours=24)):
+            groups.append({"signal_count": 0, "severity": severity, "reopened": 0, "escalated": 0})
+        elif closed:
+            groups[-1]["reopened"] += 1
+        elif severity < groups[-1]["severity"]:
+            groups[-1]["escalated"] += 1
+        groups[-1]["signal_count"] += 1
+        groups[-1]["severity"] = min(severity, groups[-1]["severity"])
+        groups[-1]["last_signal_seq"], closed = seq, None
+    _, life = _replay(spark, signals, actions)
+    got = rows_of(life.groups, "last_signal_seq")
+    assert [(g["signal_count"], g["severity"], g["last_signal_seq"]) for g in got] == [
+        (g["signal_count"], g["severity"], g["last_signal_seq"]) for g in groups
+    ]
+    assert len(groups) > 3
+    assert life.activity.where("action = 'reopened'").count() == sum(g["reopened"] for g in groups)
+    assert life.outbox.where("kind = 'escalate'").count() == sum(g["escalated"] for g in groups)

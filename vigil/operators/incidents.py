@@ -15,23 +15,25 @@ ingestion sequence ``seq``.  Everything keys on ``(tenant_id, fingerprint)``:
   property (status, owner, severity, snooze) is a "last event of its kind"
   or a running minimum inside the group.
 
-One shuffle by key feeds every window; owners, chat ids and tenants are small
-dimensions joined by adaptive broadcast.
+Only actions, the first signal after one and the first signal of a worse
+severity change a group.  So the signals between two actions of a key are first
+aggregated to one row per severity, and the windows run over those few rows.
+Owners, chat ids and tenants are small dimensions joined by adaptive broadcast.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.ranks import rank_ranges
 from vigil.functions.rows import global_row_number
 
 REOPEN_WINDOW_SECONDS = 24 * 3600
 MICROS = 1_000_000
+LEAF_SIGNALS = 128
 ACK_EDIT_THROTTLE_SECONDS = 300
 ACTIVE_STATUSES = ["open", "acknowledged", "snoozed"]
 KNOWN_ACTIONS = ["acknowledge", "assign", "snooze", "close"]
@@ -87,44 +89,49 @@ def group_signals(fingerprinted: DataFrame) -> DataFrame:
     )
 
 
-def _count_recent(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per key: for each signal, earlier-or-equal-seq signals occurring at most 24 h before it.
-
-    Offline 2-D dominance count with a Fenwick tree over occurrence ranks,
-    O(n log n) per key.
-    """
-    pdf = pdf.sort_values("seq", kind="stable")
-    occ = pdf["occ"].to_numpy()
-    order = np.unique(occ)
-    rank = np.searchsorted(order, occ) + 1
-    low = np.searchsorted(order, occ - REOPEN_WINDOW_SECONDS * 1_000_000, side="left") + 1
-    size = len(order)
-    tree = np.zeros(size + 1, dtype=np.int64)
-    out = np.empty(len(occ), dtype=np.int64)
-    total = 0
-    for i in range(len(occ)):
-        j = int(rank[i])
-        while j <= size:
-            tree[j] += 1
-            j += j & -j
-        total += 1
-        j = int(low[i]) - 1
-        below = 0
-        while j > 0:
-            below += tree[j]
-            j -= j & -j
-        out[i] = total - below
-    return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "count_24h": out})
-
-
 def signal_count_24h(fingerprinted: DataFrame) -> DataFrame:
     """At each signal, same-key signals with ``seq <= s.seq`` and ``occurred_at >= s.occurred_at - 24h``.
 
     There is no upper time bound, so late signals ingested earlier count.
-    Each key is processed by one grouped task as a sorted scan.
+
+    A key's signals are numbered by ``seq`` and cut into leaves of 128.  Within its leaf a signal is compared with the
+    others one by one.  The leaves before it form at most one block of each power of two, and in such a block
+    the signals that are recent enough are those that sort before it by time.  So every signal takes part in a few
+    sorts, which are range-partitioned, and no task holds a whole key.  A fingerprint includes its tenant.
     """
-    staged = fingerprinted.select(*KEY, "seq", F.unix_micros(F.col("occurred_at").cast("timestamp")).alias("occ"))
-    return staged.groupBy(*KEY).applyInPandas(_count_recent, "seq long, count_24h long")
+    time = F.unix_micros(F.col("occurred_at").cast("timestamp"))
+    signals = fingerprinted.select("fingerprint", "seq", time.alias("time"), F.lit(1).alias("n"))
+    leaves = rank_ranges(signals, ["fingerprint"], "seq").select(
+        "fingerprint", "seq", "time", F.floor(F.col("lo") / LEAF_SIGNALS).alias("leaf")
+    )
+    least = F.col("s.time") - REOPEN_WINDOW_SECONDS * MICROS
+    recent = F.filter("leaf_signals", lambda other: (other["seq"] <= F.col("s.seq")) & (other["time"] >= least))
+    within = (
+        leaves.groupBy("fingerprint", "leaf")
+        .agg(F.collect_list(F.struct("seq", "time")).alias("leaf_signals"))
+        .select("leaf_signals", F.explode("leaf_signals").alias("s"))
+        .select("s.seq", F.size(recent).cast("bigint").alias("found"))
+    )
+
+    last = leaves.groupBy("fingerprint").agg(F.max("leaf").alias("last_leaf")).where("last_leaf > 0")
+    levels = F.sequence(F.lit(0), F.length(F.bin("last_leaf")) - 1)
+    sided = (
+        leaves.join(last, "fingerprint")
+        .withColumn("level", F.explode(levels))
+        .withColumn("block", F.expr("shiftright(leaf, level + 1)"))
+        .withColumn("later", F.expr("shiftright(leaf, level) & 1"))
+    )
+    # Newest first; a signal of the later half sorts behind all of the earlier half that are recent enough for it.
+    newest = -F.col("time") + F.col("later") * REOPEN_WINDOW_SECONDS * MICROS
+    sided = sided.select(
+        "fingerprint", "level", "block", "later", F.struct(newest.alias("t"), "later", "seq").alias("place"), (1 - F.col("later")).alias("n")
+    )
+    across = rank_ranges(sided, ["fingerprint", "level", "block"], "place").where("later = 1")
+    return (
+        within.unionByName(across.select("place.seq", F.col("lo").alias("found")))
+        .groupBy("seq")
+        .agg(F.sum("found").alias("count_24h"))
+    )
 
 
 def route_owners(pairs: DataFrame, overrides: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -176,8 +183,8 @@ def route_owners(pairs: DataFrame, overrides: DataFrame, tenants: DataFrame) ->
 class Lifecycle:
     """Replayed incident state.
 
-    * ``events``: every signal and applicable action with its ``group_id`` and
-      transition flags;
+    * ``events``: every run of signals and every applicable action with its
+      ``group_id`` and transition flags;
     * ``groups``: one row per group with its state after all events;
     * ``activity``: ``group_id, seq, action, at`` audit rows;
     * ``outbox``: ``group_id, seq, kind, at`` chat messages due.
@@ -204,19 +211,37 @@ def replay(fingerprinted: DataFrame, actions: DataFrame, owners: DataFrame) -> L
     return Lifecycle(events=ev, groups=replay_groups(ev, owners), activity=replay_activity(ev), outbox=replay_outbox(ev))
 
 
-def replay_events(fingerprinted: DataFrame, actions: DataFrame) -> DataFrame:
-    """Signals and applicable actions of every key with group ids and transition flags."""
-    sig = fingerprinted.select(
-        *KEY,
-        "seq",
-        F.col("ingested_at").cast("timestamp").alias("at"),
-        F.col("occurred_at").cast("timestamp").alias("occurred_at"),
-        "severity",
-        "job_name",
-        "tenant_slug",
-        "signal_type",
-        F.lit("signal").alias("kind"),
+def signal_runs(fingerprinted: DataFrame, actions: DataFrame) -> DataFrame:
+    """Signals between two actions of their key, one row per severity under the ``seq`` of the first.
+
+    ``actions`` holds ``fingerprint, seq``.  Other columns are the first signal's, but for ``signal_count``,
+    ``last_seq`` and ``last_occurred_at``.
+    """
+    first = {
+        "at": F.col("ingested_at").cast("timestamp"),
+        "occurred_at": F.col("occurred_at").cast("timestamp"),
+        "job_name": F.col("job_name"),
+        "tenant_slug": F.col("tenant_slug"),
+        "signal_type": F.col("signal_type"),
+    }
+    signals = fingerprinted.select(*KEY, "seq", "severity", *(c.alias(n) for n, c in first.items()), F.lit(0).alias("is_action"))
+    marks = actions.select("fingerprint", "seq", F.lit(1).alias("is_action"))
+    numbered = rank_ranges(signals.unionByName(marks, allowMissingColumns=True), ["fingerprint"], "seq", "is_action")
+    return (
+        numbered.where("is_action = 0")
+        .groupBy(*KEY, F.col("lo").alias("actions_before"), "severity")
+        .agg(
+            F.min_by(F.struct("seq", *first), "seq").alias("first"),
+            F.count(F.lit(1)).alias("signal_count"),
+            F.max("seq").alias("last_seq"),
+            F.max("occurred_at").alias("last_occurred_at"),
+        )
+        .select(*KEY, "severity", "first.*", "signal_count", "last_seq", "last_occurred_at", F.lit("signal").alias("kind"))
     )
+
+
+def replay_events(fingerprinted: DataFrame, actions: DataFrame) -> DataFrame:
+    """Signal runs and applicable actions of every key with group ids and transition flags."""
     targets = fingerprinted.select(F.col("seq").alias("target_seq"), *KEY)
     act = (
         actions.withColumn("kind", F.lower("action"))
@@ -233,7 +258,7 @@ def replay_events(fingerprinted: DataFrame, actions: DataFrame) -> DataFrame:
             F.col("snoozed_until").cast("timestamp").alias("snoozed_until"),
         )
     )
-    ev = sig.unionByName(act, allowMissingColumns=True)
+    ev = signal_runs(fingerprinted, act).unionByName(act, allowMissingColumns=True)
     by_key = Window.partitionBy(*KEY).orderBy("seq")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     is_signal = F.col("kind") == "signal"
@@ -313,11 +338,11 @@ def replay_groups(ev: DataFrame, owners: DataFrame) -> DataFrame:
     last_setter = setters.groupBy("group_id").agg(F.max_by(F.struct("seq", "__u", "__tm"), "seq").alias("__ls"))
     acks = ev.filter("effective_ack").select("group_id", "seq", "actor_user_id", "at")
     sig_agg = ev.filter(is_signal).groupBy(*KEY, "group_id").agg(
-        F.count(F.lit(1)).alias("signal_count"),
+        F.sum("signal_count").alias("signal_count"),
         F.min("severity").alias("severity"),
         F.min_by("occurred_at", "seq").alias("first_seen_at"),
-        F.max("occurred_at").alias("last_seen_at"),
-        F.max("seq").alias("last_signal_seq"),
+        F.max("last_occurred_at").alias("last_seen_at"),
+        F.max("last_seq").alias("last_signal_seq"),
         F.max_by("job_name", "seq").alias("job_name"),
         F.min_by("tenant_slug", "seq").alias("tenant_slug"),
         F.max_by("signal_type", "seq").alias("signal_type"),
