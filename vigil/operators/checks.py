@@ -103,7 +103,7 @@ def type_mismatch(value: Column, kind: Column, declared: Column) -> Column:
         .when(declared.isin(*C.BOOLEAN_TYPES), ~F.lower(value).isin(*C.BOOLEAN_WORDS) | kind.isin("number"))
         .when(
             declared.isin(*C.TEMPORAL_TYPES),
-            ~value.rlike(C.ISO_TEXT) | value.try_cast("timestamp").isNull() | ~kind.isin("string"),
+            ~value.rlike(C.ISO_TEXT) | value.try_cast("timestamp").isNull() | ~kind.isin("string", "temporal"),
         )
         .when(declared.isin(*C.TEXT_TYPES), ~kind.isin("string"))
         .otherwise(F.lit(False))
@@ -319,8 +319,8 @@ def bounded_values(datasets: DataFrame, cells: DataFrame) -> DataFrame:
         .when(t.isin("date", "datetime"), F.lit(None).cast("double"))
         .otherwise(C.parse_double(v))
     )
-    date_value = F.when((t == "date") & (F.col("kind") == "string"), C.parse_date_prefix(v))
-    ts_value = F.when((t == "datetime") & (F.col("kind") == "string") & v.rlike(C.ISO_TEXT), v.try_cast("timestamp"))
+    date_value = F.when((t == "date") & F.col("kind").isin("string", "temporal"), C.parse_date_prefix(v))
+    ts_value = F.when((t == "datetime") & F.col("kind").isin("string", "temporal") & v.rlike(C.ISO_TEXT), v.try_cast("timestamp"))
     date_min = F.when(F.col("min_num").isNull(), C.parse_date_prefix(F.col("min")))
     date_max = F.when(F.col("max_num").isNull(), C.parse_date_prefix(F.col("max")))
     ts_min = F.when(F.col("min_num").isNull(), C.parse_iso_timestamp(F.col("min")))

@@ -95,6 +95,7 @@ class ArrivalBatch:
                 "object_key",
                 "file_id",
                 "is_suppressed",
+                F.when(F.col("has_contract"), F.col("contract_version_id")).alias("contract_version_id"),
                 F.coalesce("has_contract", F.lit(False)).alias("has_contract"),
                 F.coalesce("is_empty", F.lit(True)).alias("is_empty"),
                 "contract_columns",
