@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from vigil.functions.rows import global_row_number
 from vigil.operators.routing import route_keys
+from vigil.plans.assess import write_runs
+from vigil.plans.quality import register_files
+from vigil.session import read_table
 
 RECEIVED = dt.datetime(2026, 9, 3, 7, 30)
 
@@ -36,3 +39,28 @@ def test_every_row_gets_its_number_once(spark):
         assert numbered.agg(F.count("*"), F.countDistinct("n"), F.min("n"), F.max("n"), F.count_if(F.col("n") != F.col("v"))).first() == (rows, rows, 1, rows, 0)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_new_files_are_added_to_the_registry(spark, small, scratch):
+    known = read_table(spark, small, "monitored_files")
+    found = rows_of(register_files(spark, small, f"{scratch}/registry"), "file_id")
+    added = spark.read.parquet(f"{scratch}/registry")
+    assert added.schema == known.schema
+    assert [(r["file_id"], r["file_name"]) for r in rows_of(added, "file_id")] == [(r["file_id"], r["file_name"]) for r in found]
+    assert found and known.unionByName(added).groupBy("file_id").count().where("count > 1").isEmpty()
+
+
+def test_merged_runs_are_written_and_keep_what_arrivals_lack(spark, scratch):
+    day, hour = dt.date(2026, 9, 3), dt.timedelta(hours=1)
+    runs = spark.createDataFrame(
+        [(1, day, 7, 50, RECEIVED, 10, RECEIVED)],
+        "file_id bigint, run_date date, run_hour int, run_id bigint, file_last_modified timestamp, file_size bigint, created_at timestamp",
+    )
+    arrivals = spark.createDataFrame(
+        [(1, day, 7, None, 20, RECEIVED, 1), (1, day, 7, None, None, RECEIVED + hour, 2), (2, day, 7, None, None, RECEIVED, 3)],
+        "file_id bigint, run_date date, run_hour int, last_modified timestamp, size bigint, received_at timestamp, seq bigint",
+    )
+    write_runs(runs, arrivals, f"{scratch}/runs")
+    old, new = rows_of(spark.read.parquet(f"{scratch}/runs"), "file_id")
+    assert (old["run_id"], old["file_last_modified"], old["file_size"], old["created_at"]) == (50, RECEIVED, 20, RECEIVED)
+    assert (new["file_last_modified"], new["file_size"], new["created_at"]) == (None, 0, RECEIVED)

@@ -322,9 +322,9 @@ def replay_groups(ev: DataFrame, owners: DataFrame) -> DataFrame:
     is_signal = F.col("kind") == "signal"
     own = owners.select(
         "tenant_id", "job_name", F.col("owner_user_id").alias("__owner"), F.col("team_id").alias("__team")
-    )
+    ).alias("o")
     opened = ev.filter("new_group").alias("e")
-    same_job = F.col("e.tenant_id").eqNullSafe(own["tenant_id"]) & F.col("e.job_name").eqNullSafe(own["job_name"])
+    same_job = F.col("e.tenant_id").eqNullSafe(F.col("o.tenant_id")) & F.col("e.job_name").eqNullSafe(F.col("o.job_name"))
     opener = opened.join(own, same_job, "left").select(
         "group_id",
         "__owner",

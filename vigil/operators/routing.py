@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.cells import INTEGER_TEXT
+from vigil.functions.rows import global_row_number
 
 # Legacy key prefixes whose second segment is the storage slug.
 LEGACY_PREFIXES = ["from_client", "from-client", "uploads"]
@@ -230,7 +231,7 @@ def register_files(unmatched: DataFrame, files: DataFrame, create_missing: bool)
     ``unmatched``: arrivals with no tier-1 or tier-2 registry match, with
     ``tenant_id`` (mapped, may be null), ``tenant_slug`` (mapped or raw) and
     ``file_name``.  Pairs dedupe on (tenant id, else lower-case slug; file
-    name).  New ids are hashes of the pair, moved past any id already in use.
+    name).  New ids follow the highest id in use, in the order of the pairs.
     """
     pair_key = F.coalesce(F.col("tenant_id").cast("string"), F.lower("tenant_slug"))
     pairs = unmatched.withColumn("__pk", pair_key).groupBy("__pk", "file_name").agg(
@@ -244,15 +245,29 @@ def register_files(unmatched: DataFrame, files: DataFrame, create_missing: bool)
         )
     # One scalar: new ids start above every id already in use.
     max_id = files.agg(F.coalesce(F.max("file_id"), F.lit(0))).first()[0]
-    return pairs.select(
+    return global_row_number(pairs, ["__pk", "file_name"], "place").select(
         "tenant_slug",
         "file_name",
         F.lit("registered").alias("status"),
-        (F.lit(max_id + 1) + stable_id(F.col("__pk"), F.col("file_name")) % F.lit(1 << 40)).alias("file_id"),
+        (F.lit(max_id) + F.col("place")).cast("bigint").alias("file_id"),
         "tenant_id",
     )
 
 
+def registry_rows(registered: DataFrame, files: DataFrame) -> DataFrame:
+    """Newly registered pairs as rows of the registry: no contract, not suppressed, created now."""
+    known = {
+        "file_id": F.col("file_id"),
+        "tenant_id": F.col("tenant_id"),
+        "tenant_slug": F.col("tenant_slug"),
+        "file_name": F.col("file_name"),
+        "is_suppressed": F.lit(False),
+        "created_at": F.current_timestamp(),
+    }
+    row = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in files.schema]
+    return registered.where("status = 'registered'").select(*row)
+
+
 def resolve_runs(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
     """Run for each resolved arrival: exact (file, date, hour), else the file's newest, else new.
 

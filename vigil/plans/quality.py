@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from vigil.operators import checks as K
 from vigil.operators import routing as R
 from vigil.operators import scoring as S
 from vigil.operators.gaps import find_gaps
-from vigil.session import configure, materialize, read_table
+from vigil.session import configure, materialize, read_table, work_dir
 from vigil.sources.landed import Landed, malformed_json_lines, read_landed
 from vigil.sources.notifications import extract_arrivals
 
@@ -152,8 +153,8 @@ def resolve_contracts_table(spark: SparkSession, folder: str) -> DataFrame:
     return _batch(spark, folder).contracts.select("file_id", "contract_version_id", "version", "has_contract", "parse_error")
 
 
-def register_files_table(spark: SparkSession, folder: str, create_missing: bool = True) -> DataFrame:
-    """Unseen (tenant, file name) pairs from arrivals, registered or reported."""
+def register_files(spark: SparkSession, folder: str, registry_dir: str, create_missing: bool = True) -> DataFrame:
+    """Unseen (tenant, file name) pairs from arrivals: registered and appended to ``registry_dir``, or only reported."""
     b = _batch(spark, folder)
     ok = b.routed.filter(F.col("error").isNull())
     matched = b.resolved_files.filter(F.col("match_tier") <= 2).select("key")
@@ -162,9 +163,16 @@ def register_files_table(spark: SparkSession, folder: str, create_missing: bool
         .select("key", F.col("tenant_slug").alias("storage_slug"), "file_name")
         .join(b.tenant_map, "storage_slug", "left")
     )
-    return R.register_files(unmatched, b.table("monitored_files"), create_missing).select(
-        "tenant_slug", "file_name", "status", "file_id"
-    )
+    files = b.table("monitored_files")
+    found = materialize(R.register_files(unmatched, files, create_missing))
+    if create_missing:
+        R.registry_rows(found, files).write.mode("append").parquet(registry_dir)
+    return found.select("tenant_slug", "file_name", "status", "file_id")
+
+
+def register_files_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly registered files; their registry rows go to a new folder."""
+    return register_files(spark, folder, f"{work_dir(configure(spark))}/registry-{uuid4().hex}")
 
 
 def ingest_csv_table(spark: SparkSession, folder: str) -> DataFrame:
