@@ -13,7 +13,7 @@ from helpers import docs, prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm import block_max, bpe, chat_windows, decision_list, language, language_model, mixing, neighbours, rule_ensemble, simhash, toxicity
+from vigil.llm import bpe, chat_windows, cosine_search, decision_list, language, language_model, mixing, neighbours, rule_ensemble, simhash, toxicity
 from vigil.llm.components import connected_components
 from vigil.llm.log_bilinear import LogBilinear
 
@@ -58,16 +58,16 @@ def test_encoder_gives_the_merges_of_the_tokenizers_library():
         assert decoder.decode(encoder.encode(text)).decode() == text
 
 
-def test_block_max_search_is_exact():
+def test_cosine_search_is_exact():
     random = np.random.default_rng(1)
     dense = random.random((700, 40)) * (random.random((700, 40)) < 0.1)
     dense[:, 0] += 0.01
     rows, terms = np.nonzero(dense)
-    index = block_max.BlockMaxIndex(rows, terms, dense[rows, terms], 700, 40)
+    index = cosine_search.CosineIndex(rows, terms, dense[rows, terms], 700, 40)
     unit = dense / np.linalg.norm(dense, axis=1, keepdims=True)
     for i in range(60):
         own = np.flatnonzero(unit[i])
-        found, scores = index.nearest(own, unit[i][own], 9, without=i)
+        found, scores = next(index.nearest(np.array([0, len(own)]), own, unit[i][own], 9, without=np.array([i])))
         every = np.delete(unit @ unit[i], i)
         assert np.allclose(scores, np.sort(every)[::-1][:9]) and np.allclose(unit[found] @ unit[i], scores)
 
@@ -82,6 +82,15 @@ def test_toxicity_of_unseen_texts_with_evidence(spark):
     assert all(i % 3 == 0 for r in found if r["doc_id"] % 3 == 0 for i in r["t"]["evidence"])
 
 
+def test_toxicity_of_a_near_copy_without_common_telling_words(spark):
+    rare = " ".join(f"vile{i}x" for i in range(12))  # made up: one example alone has these words
+    texts = [prose(60, i, ["grubface"] * 2 if i % 3 == 0 else None) for i in range(180)] + [prose(48, 500) + rare, prose(44, 500) + rare]
+    table = docs(spark, texts)
+    labels = table.where("doc_id < 181").select("doc_id", ((F.col("doc_id") % 3 == 0) | (F.col("doc_id") == 180)).cast("int").alias("toxic"))
+    found = table.where("doc_id = 181").select(toxicity.toxicity(F.col("text"), toxicity.fit_toxicity(table, labels)).alias("t")).first()["t"]
+    assert found["score"] >= 0.5 and found["evidence"][0] == 180
+
+
 def test_mix_meets_the_targets(spark):
     sources = ["a"] * 400 + ["b"] * 40 + ["c"] * 300 + [None] * 60
     sized = mixing.measure_documents(docs(spark, [prose(20 + i % 30, i) for i in range(800)], sources=sources))
