@@ -17,6 +17,9 @@ from vigil.session import configure, read_table, work_dir
 
 #: Documents whose language is less certain than this are rejected.
 LEAST_LANGUAGE_SCORE = 0.5
+#: What a text may need above its language's limit: so many bits a byte, divided by the root of its bytes. The mean of a
+#: short text varies more.
+SHORT_TEXT_BITS = 9.0
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,10 +30,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the tagged ones teach."""
+    """Documents in a language that the tagged ones teach, and not much harder to predict than those."""
     _prepare(spark)
-    found = language.with_language(docs, language.fit_languages(docs))
-    return found.where(F.col(found.columns[-1])["score"] >= LEAST_LANGUAGE_SCORE).select(*docs.columns)
+    found, limits = language.with_language(docs, language.fit_languages(docs)), language.fit_limits(docs)
+    best = F.col(found.columns[-1])
+    needed = best["bits"] - SHORT_TEXT_BITS / F.sqrt(F.greatest(F.octet_length("text"), F.lit(1)))
+    kept = best["score"] >= LEAST_LANGUAGE_SCORE
+    for lang, most in limits.items():
+        kept &= (best["lang"] != lang) | (needed <= most)
+    return found.where(kept).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,3 +18,11 @@ def test_mixed_documents_meet_the_targets(spark):
         taken[r["source"]] += len(r["text"].split())
     targets = {r["source"]: r["target"] for r in mixing.plan_sources(mixing.measure_documents(table)).collect()}
     assert all(abs(taken[s] - target) <= 25 for s, target in targets.items()), (taken, targets)
+
+
+def test_texts_in_no_taught_language_are_left_out(spark):
+    other = str.maketrans("aeioukltnrsdm", "öäüyxzqwvgjfç")  # made up: prose in letters of no tagged language
+    texts = [prose(80, i) for i in range(60)] + [prose(80, i).translate(other) for i in range(60, 70)] + [prose(80, i) for i in range(70, 80)] + ["Had."]
+    table = docs(spark, texts, ["en"] * 60 + [None] * 21)
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_languages(spark, table, "").collect()}
+    assert kept == {*range(60), *range(70, 81)}

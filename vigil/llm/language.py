@@ -24,6 +24,9 @@ ORDER = 3
 #: at most 1 / LEAST_SHARE entries, however much text it was counted over.
 LEAST_SHARE = 2e-6
 UNKNOWN = "und"
+#: A text is foreign to a language if its bits a byte lie above the upper quartile of the language's own texts by so many
+#: times the distance between the quartiles, or that share of the upper quartile if the distance is smaller.
+FAR_OUT, LEAST_SPREAD = 3.0, 0.1
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
@@ -124,27 +127,29 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> di
 
 
 def identify_language(text: Column, trees: dict[str, ContextTree]) -> Column:
-    """A struct of `lang`, the language under which the whole text has the shortest code, and its `score`.
+    """A struct of `lang`, the language under which the whole text has the shortest code, its `score`, and `bits` a byte.
 
     The score is the probability of that language if all are equally likely beforehand. A text that is null, empty or
     without any letter, and any text if no language was learned, is UNKNOWN with score 0. Ties go to the first tag.
     """
     names = sorted(trees)
 
-    @F.arrow_udf("struct<lang:string, score:double>")
+    @F.arrow_udf("struct<lang:string, score:double, bits:double>")
     def identify(texts: pa.Array) -> pa.Array:
-        best, score = [], []
+        best, score, needed = [], [], []
         for part in chunks(texts):
             codes, bounds = byte_windows(part)
             coded = pa.array(codes).dictionary_encode()
             index, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
             bits = np.array([segment_sums(trees[name].bits(distinct)[index], bounds, float) for name in names])
             best.append(bits.argmin(0))
+            needed.append(bits.min(0) / np.maximum(np.diff(bounds), 1))
             score.append(1 / np.exp2(np.maximum(bits.min(0) - bits, -1000)).sum(0))
         tags = pa.array(names, pa.string()).take(pa.array(np.concatenate(best) if best else np.zeros(0, int)))
-        return pa.StructArray.from_arrays([tags, pa.array(np.concatenate(score) if score else np.zeros(0))], ["lang", "score"])
+        numbers = [pa.array(np.concatenate(values) if values else np.zeros(0)) for values in (score, needed)]
+        return pa.StructArray.from_arrays([tags, *numbers], ["lang", "score", "bits"])
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits"))
     if not names:
         return unknown
     return F.when(text.rlike(r"\p{L}"), identify.asNondeterministic()(text)).otherwise(unknown)
@@ -153,3 +158,38 @@ def identify_language(text: Column, trees: dict[str, ContextTree]) -> Column:
 def with_language(docs: DataFrame, trees: dict[str, ContextTree], text: str = "text") -> DataFrame:
     """Every row of docs with a column `language` (or _language, if docs has one), as identify_language gives it."""
     return docs.withColumn(free_name(docs, "language"), identify_language(F.col(text), trees))
+
+
+def code_lengths(text: Column, lang: Column, trees: dict[str, ContextTree]) -> Column:
+    """Bits a byte of each whole text under the language named beside it; null for empty texts and unlearned languages."""
+
+    @F.arrow_udf("double")
+    def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        out, start, names = np.full(len(texts), np.nan), 0, np.array(langs.to_pylist(), object)
+        for part in chunks(texts):
+            for name in set(names[start : start + len(part)]) & set(trees):
+                rows = np.flatnonzero(names[start : start + len(part)] == name)
+                codes, bounds = byte_windows(part.take(pa.array(rows)))
+                coded = pa.array(codes).dictionary_encode()
+                bits = segment_sums(trees[name].bits(coded.dictionary.to_numpy())[coded.indices.to_numpy()], bounds, float)
+                size = np.diff(bounds)
+                out[start + rows[size > 0]] = bits[size > 0] / size[size > 0]
+            start += len(part)
+        return pa.array(out, from_pandas=True)
+
+    return measure.asNondeterministic()(text, lang)
+
+
+def fit_limits(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """The most bits a byte that a text in each language may need, learned from all texts with its tag.
+
+    Each half of the texts is measured by trees of the other half, since a tree knows the texts that it was counted over.
+    Copies of a text are in the same half.
+    """
+    tagged = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    half, needed = F.xxhash64("text") % 2 == 0, []
+    for own, other in ((half, ~half), (~half, half)):
+        needed.append(tagged.where(own).select("lang", code_lengths(F.col("text"), F.col("lang"), fit_languages(tagged.where(other))).alias("bits")))
+    quartiles = F.percentile_approx("bits", F.array(F.lit(0.25), F.lit(0.75)), F.lit(1000))
+    rows = needed[0].union(needed[1]).where("bits is not null").groupBy("lang").agg(quartiles.alias("q")).collect()
+    return {r["lang"]: r["q"][1] + FAR_OUT * max(r["q"][1] - r["q"][0], LEAST_SPREAD * r["q"][1]) for r in rows}
