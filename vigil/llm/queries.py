@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, chat_windows, decision_list, language, language_model, mixing, neighbours, rule_ensemble, simhash, toxicity
+from vigil.llm import bpe, chat_windows, decision_list, exact_copies, language, language_model, mixing, neighbours, rule_ensemble, simhash, token_alignment, toxicity, whitening
 from vigil.llm.frames import fold
 from vigil.session import configure, read_table
 
@@ -91,6 +91,35 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "found.evidence")
 
 
+def token_links(spark: SparkSession, folder: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How each document's tokens of two tokenizers group, and how usual the linked pairs are among all documents."""
+    tokenizers = os.environ.get("TOKENIZER_DIR", "")
+    files = byte_level or os.path.join(tokenizers, "byte_bpe_50k.json"), pieces or os.path.join(tokenizers, "piece_bpe_32k.model")
+    text = token_alignment.align(F.col("text"), token_alignment.read_tokenizers(spark, *files))
+    aligned = _documents(spark, folder).select("doc_id", text.alias("found")).select("doc_id", "found.*")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """The first whitened coordinates of each vector, one row each, with how exact they are."""
+    vectors, grid = whitening.with_grid(read_table(configure(spark), folder, "embeddings").select("vec_id", "embedding"))
+    model, distinct = whitening.fit_whitening(vectors, grid)
+    error = whitening.identity_error(distinct, grid, model, components)
+    found = whitening.whiten(vectors, grid, model, components).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.get(F.array(*(F.lit(float(e)) for e in model.explained[:components])).cast("array<double>"), F.col("at"))
+    columns = ((F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"))
+    return found.select("vec_id", *columns, "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the documents with equal texts stays. Half of all documents, by a hash of their ids, form a snapshot, and
+    the others arrive as a batch."""
+    docs, earlier = _documents(spark, folder).select("doc_id", "text"), fold(F.col("doc_id"), 2) == 0
+    found = exact_copies.find_copies(docs.where(~earlier), exact_copies.take_snapshot(docs.where(earlier)))
+    return found.withColumn("text_sha256", F.lower(F.hex("sha256"))).drop("sha256")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Turns and learned text of each conversation as its formatted windows hold them, read back in order.
 
