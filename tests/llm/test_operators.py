@@ -110,6 +110,17 @@ def test_mix_meets_the_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 25 for s in target)
 
 
+def test_mix_that_ends_in_the_lowest_block(spark):
+    """The one document of source a has a hash among the lowest, and its source's target lies before its middle."""
+    text = "w " * 10
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.lit("a").alias("source"))
+    low = rows.where(mixing.order_key() < -(2**63) + 2 ** (64 - mixing.BLOCK_BITS)).limit(1)
+    table = low.union(spark.createDataFrame([(-1, text, "b")], "doc_id long, text string, source string"))
+    sized = mixing.measure_documents(table)
+    copies = {r["source"]: r["copies"] for r in mixing.mix_sources(sized, mixing.plan_sources(sized, weights=(1, 9))).collect()}
+    assert copies == {"a": 0, "b": 2}
+
+
 def test_windows_learn_each_answer_once(spark):
     random, turns = Random(5), []
     for conv in range(6):

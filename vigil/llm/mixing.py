@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.frames import join_small
+from vigil.llm.frames import free_name, join_small
 from vigil.session import materialize
 
 #: A source's random order is cut into 2 to this power blocks, of which one is put in order.
@@ -81,13 +81,18 @@ def plan_sources(
     inside = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     near = join_small(sized.withColumn("b", block), cut, lambda a, c: same(a, c) & (a["b"] == c["block"]))
     near = near.withColumn("end", F.col("start") + F.sum("size").over(inside))
-    first = F.shiftleft(F.col("block"), _KEY_BITS - BLOCK_BITS) - 1
+    first = F.try_subtract(F.shiftleft(F.col("block"), _KEY_BITS - BLOCK_BITS), F.lit(1))  # null: no key lies before
     last = near.groupBy("source").agg(F.coalesce(F.max(F.when(F.col("end") - F.col("size") / 2 <= F.col("rest"), F.col("key"))), F.min(first)).alias("last_key"))
     return materialize(join_small(targets.drop("rest"), last, same, "left"))
 
 
 def mix_sources(rows: DataFrame, plan: DataFrame, key: str = "key") -> DataFrame:
-    """Each row with its source's plan and `copies`, how often the mix takes it. rows: with columns source and `key`."""
+    """Each row with its source's size and target and, last, `copies`, how often the mix takes it.
+
+    rows: with columns source and `key`. Underscores go before a name that rows has already.
+    """
+    names = {c: free_name(rows, c) for c in ("source_size", "target", "passes", "last_key", "copies")}
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    again = F.coalesce((F.col(key) <= F.col("last_key")).cast("long"), F.lit(0))
-    return join_small(rows, plan, same, "left").withColumn("copies", F.col("passes") + again).drop("passes", "last_key")
+    mixed = join_small(rows, plan.withColumnsRenamed(names), same, "left")
+    again = F.coalesce((F.col(key) <= F.col(names["last_key"])).cast("long"), F.lit(0))
+    return mixed.withColumn(names["copies"], F.col(names["passes"]) + again).drop(names["passes"], names["last_key"])

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +51,16 @@ class ByteTokens:
         special = {t["content"] for t in tokenizer["added_tokens"]}
         ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in tokenizer["model"]["vocab"].items() if t not in special}
         self.short = Encoding("short", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.long = Encoder(json.dumps(tokenizer | {"added_tokens": []})).encode
+        self.definition = json.dumps(tokenizer | {"added_tokens": []})
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.bytes[i] = token
 
+    @cached_property
+    def long(self) -> Callable[[str], bytes]:
+        """The encoder for long cuts. Most tasks never need it, and it takes much memory."""
+        return Encoder(self.definition).encode
+
     def encode(self, text: str, long: bool) -> np.ndarray:
         return np.frombuffer(self.long(text), "<u4").astype(np.int64) if long else np.array(self.short(text), np.int64)
 
@@ -155,7 +161,7 @@ class Aligner:
             text = "".join(cuts[start:stop])
             data, b = text.encode(), self.b.encode(text)
             if b"".join([self.b.bytes[i] for i in b.tolist()]) == data:
-                for side, tokens in enumerate((self.a.encode(text, start >= ordinary), b)):
+                for side, tokens in enumerate((self.a.encode(text, stop - start == 1 and len(text) > LONG_CUT), b)):
                     ids[side].append(tokens)
                     ends[side].append(base + np.cumsum(self.lengths[side][tokens]))
             elif stop - start > 1:
