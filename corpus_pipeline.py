@@ -52,8 +52,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     _prepare(spark)
     key = frames.free_name(docs, "mix_key")
     plan = mixing.plan_sources(mixing.measure_documents(docs))
-    mixed = mixing.mix_sources(docs.withColumn(key, mixing.order_key()), plan, key).where("copies > 0")
-    return mixed.withColumn(key, F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    mixed = mixing.mix_sources(docs.withColumn(key, mixing.order_key()), plan, key)
+    copies = F.col(mixed.columns[-1])
+    return mixed.where(copies > 0).withColumn(key, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
