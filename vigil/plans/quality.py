@@ -182,10 +182,14 @@ def ingest_csv_table(spark: SparkSession, folder: str) -> DataFrame:
     return landed.cells.select("object_key", "row_no", "col_no", "column_name", "value")
 
 
-def ingest_jsonl_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed JSONL object as (object, row, key) cells with the value's JSON text and kind."""
+def ingest_jsonl(spark: SparkSession, folder: str, warnings_dir: str) -> DataFrame:
+    """Every landed JSONL object as (object, row, key) cells with the value's JSON text and kind.
+
+    Each line that is not one JSON object is appended to ``warnings_dir`` with its number and what is wrong.
+    """
     b = _batch(spark, folder)
     landed = read_landed(b.table("landed_lines"), b.objects.filter(F.col("format") == "jsonl"))
+    landed.warnings.write.mode("append").parquet(warnings_dir)
     quoted = F.to_json(F.array("value"))
     return landed.cells.filter(F.col("kind") != "absent").select(
         "object_key",
@@ -199,6 +203,11 @@ def ingest_jsonl_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_jsonl_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every landed JSONL object; warnings go to a new folder."""
+    return ingest_jsonl(spark, folder, f"{work_dir(configure(spark))}/warnings-{uuid4().hex}")
+
+
 def jsonl_warnings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every malformed line of the landed JSON Lines objects, with the reason."""
     lines = read_table(configure(spark), folder, "landed_lines").select("object_key", "line_no", "line")

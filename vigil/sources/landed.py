@@ -8,8 +8,8 @@ header share one Spark plan.
 
 Row numbers come from :func:`vigil.functions.rows.number_rows`, which never
 puts a whole object in one task.  Cell splitting stays inside Spark SQL
-expressions (``split`` for plain lines, a quote-aware regular expression for
-lines holding quotes), so there is no Python on the hot path.
+expressions (``split`` for plain lines, one linear scan for lines holding
+quotes), so there is no Python on the hot path.
 
 Reading rules:
 
@@ -17,9 +17,10 @@ Reading rules:
   the delimiter defaults to a comma with double-quote quoting; an empty cell
   is null, short rows are padded with nulls, extra cells are dropped, empty
   lines are skipped.  Cells keep their text as written.
-* JSONL - lines empty after stripping are skipped; a line that is not a JSON
-  object is a warning; columns are the sorted union of keys; duplicate keys
-  in a line keep the last value.
+* JSONL - lines empty after stripping are skipped; a line that is not exactly
+  one JSON object is a warning; columns are the sorted union of keys;
+  duplicate keys in a line keep the last value; NaN, Infinity and -Infinity
+  are numbers.
 """
 
 from __future__ import annotations
@@ -77,18 +78,25 @@ class Landed:
 
 
 def split_csv_line(line: Column, delimiter: str = ",") -> Column:
-    """Cells of one CSV line as an array of text (quotes removed, ``""`` unescaped)."""
-    d = delimiter.replace("\\", "\\\\")
-    quote_aware = f'{_re_escape(delimiter)}(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    unquote = F.transform(
-        F.split(line, quote_aware, -1),
+    """Cells of one CSV line as an array of text (quotes removed, ``""`` unescaped).
+
+    Only a quote at the start of a cell opens a quoted part; text between its closing quote and the next delimiter
+    belongs to the cell as written, and a quote that never closes ends with the line.  Lines with quotes are scanned
+    once from left to right: the repetitions below never give text back, so neither time nor stack grow with the number
+    of cells.
+    """
+    d = _re_escape(delimiter)
+    quoted = '(?:[^"]++|"")*+'
+    cells = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f'{d}("{quoted}"?+[^{d}]*+|[^{d}]*+)'), F.lit(1))
+    parts = f'(?s)^"({quoted})"?+(.*)$'
+    unquoted = F.transform(
+        cells,
         lambda x: F.when(
-            x.rlike(r'^".*"$') & (F.length(x) >= 2),
-            F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
+            x.startswith('"'),
+            F.concat(F.replace(F.regexp_extract(x, parts, 1), F.lit('""'), F.lit('"')), F.regexp_extract(x, parts, 2)),
         ).otherwise(x),
     )
-    plain = F.split(line, _re_escape(d), -1)
-    return F.when(F.instr(line, '"') == 0, plain).otherwise(unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, d, -1)).otherwise(unquoted)
 
 
 def _re_escape(text: str) -> str:
@@ -136,21 +144,15 @@ def read_jsonl(lines: DataFrame) -> Landed:
     staged = (
         lines.select("object_key", "line_no", t.alias("__t"))
         .filter(F.col("__t") != "")
-        .withColumn("__v", F.try_parse_json("__t"))
-        .withColumn(
-            "__good",
-            F.coalesce(
-                F.startswith(F.expr("schema_of_variant(__v)"), F.lit("OBJECT"))
-                & F.col("__t").endswith("}"),
-                F.lit(False),
-            ),
-        )
+        .withColumn("__reason", json_fault(F.col("__t")))
+        .withColumn("__v", F.coalesce(F.try_parse_json("__t"), F.try_parse_json(_finite(F.col("__t")))))
+        .withColumn("__good", F.col("__reason").isNull())
     )
     warnings = staged.filter(~F.col("__good")).select(
         "object_key",
         "line_no",
         F.when(
-            F.col("__v").isNull() | F.startswith(F.expr("schema_of_variant(__v)"), F.lit("OBJECT")),
+            F.col("__reason") == "invalid_json",
             F.format_string("Line %d: JSON parse error", F.col("line_no")),
         )
         .otherwise(F.format_string("Line %d: Expected JSON object, got %s", F.col("line_no"), F.expr(_PY_TYPE)))
@@ -181,6 +183,7 @@ def read_jsonl(lines: DataFrame) -> Landed:
             F.element_at("__vals", F.col("column_name")).alias("v"),
         )
         .withColumn("kind", F.expr(_KIND))
+        .withColumn("value", F.when(F.col("kind") == "number", F.btrim("value", F.lit('"'))).otherwise(F.col("value")))  # NaN is quoted
         .drop("v")
     )
     first_ten = (
@@ -227,17 +230,25 @@ def read_landed(lines: DataFrame, objects: DataFrame, delimiter: str = ",") -> L
     )
 
 
-def malformed_json_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not exactly one JSON object: ``object_key, line_no, reason, line``; blank lines are skipped.
+def _finite(text: Column) -> Column:
+    """JSON text with 0 for NaN and the infinities.  It does so inside strings as well, which leaves a string a string."""
+    return F.regexp_replace(text, r"(?<![^\s\[:,])(?:-?Infinity|NaN)(?![^\s\],}])", "0")
+
+
+def json_fault(text: Column) -> Column:
+    """Why stripped text is not exactly one JSON object; null if it is.
 
-    ``reason`` is ``not_object`` for one complete value of another kind, else ``invalid_json``.  A parser stops after
-    the first value, so each line is parsed inside an array and inside an object: only one complete value fits both.
+    ``not_object`` for one complete value of another kind, else ``invalid_json``.  A parser stops after the first value,
+    so the text is parsed inside an array and inside an object: only one complete value fits both.
     """
-    text = strip(F.col("line"))
-    # The words below count as numbers.  Replacing them inside strings as well leaves a string a string.
-    plain = F.regexp_replace(text, r"(?<![^\s\[:,])(?:-?Infinity|NaN)(?![^\s\],}])", "0")
+    plain = _finite(text)
     fits = lambda before, after: F.try_parse_json(F.concat(F.lit(before), plain, F.lit(after))).isNotNull()
     complete = fits("[", "]") & fits('{"v":', "}")
-    reason = F.when(~complete, "invalid_json").when(~text.startswith("{"), "not_object")
-    found = lines.where(text != "").select("object_key", "line_no", reason.alias("reason"), "line")
+    return F.when(~complete, "invalid_json").when(~text.startswith("{"), "not_object")
+
+
+def malformed_json_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are not exactly one JSON object: ``object_key, line_no, reason, line``; blank lines are skipped."""
+    text = strip(F.col("line"))
+    found = lines.where(text != "").select("object_key", "line_no", json_fault(text).alias("reason"), "line")
     return found.where(F.col("reason").isNotNull()).distinct()
