@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from random import Random
 
 from conftest import rows_of
 from pyspark.sql import functions as F
 
 from vigil.functions.rows import global_row_number
-from vigil.operators.routing import route_keys
+from vigil.operators.routing import map_tenants, resolve_files, route_keys
 from vigil.plans.assess import write_runs
 from vigil.plans.quality import register_files
 from vigil.session import read_table
@@ -64,3 +65,36 @@ def test_merged_runs_are_written_and_keep_what_arrivals_lack(spark, scratch):
     old, new = rows_of(spark.read.parquet(f"{scratch}/runs"), "file_id")
     assert (old["run_id"], old["file_last_modified"], old["file_size"], old["created_at"]) == (50, RECEIVED, 20, RECEIVED)
     assert (new["file_last_modified"], new["file_size"], new["created_at"]) == (None, 0, RECEIVED)
+
+
+def _plain_choice(key, slug, name, files, mapped):
+    """The registry entry for one arrival, by looking at every entry."""
+    tenant, mapped_slug = mapped.get(slug, (None, slug))
+    best = None
+    for file_id, f_tenant, f_slug, f_name, url, suppressed in files:
+        if f_name != name:
+            continue
+        first = f_tenant == tenant if tenant is not None else f_slug is not None and f_slug.lower() == mapped_slug.lower()
+        tier = 1 if first else 2 if f_slug is not None and f_slug.lower() == slug.lower() else 3
+        by_url = tier < 3 and url is not None and (url == key or url.endswith("/" + key))
+        rank = (tier, not by_url, bool(suppressed), -file_id)
+        if best is None or rank < best[0]:
+            best = (rank, file_id, tier, suppressed)
+    return best[1:] if best else (None, None, None)
+
+
+def test_files_resolve_as_by_looking_at_every_entry(spark):
+    random = Random(8)
+    slugs, names = ["Oak", "oak", "elm", "ash_files", "", "fir"], ["a.csv", "b.csv", "staff"]
+    tenants = [(1, "Oak", "oak"), (2, "elm", "elm"), (3, "ash", "ash_files"), (4, None, None)]
+    mapped = {prod: (i, slug or prod) for i, slug, prod in tenants if prod is not None}
+    keys = {f"{random.choice(['uploads', 'x/y'])}/{i}/{n}": (random.choice(slugs), n) for i in range(60) for n in names}
+    keys |= {"bare.csv": ("", "a.csv"), "uploads/none": ("oak", "unknown")}
+    urls = [*(f"s3://bucket/{k}" for k in keys), *keys, None, "", "a.csv"]
+    files = [(i, random.choice([None, 1, 2, 3]), random.choice([None, *slugs]), random.choice(names), random.choice(urls), random.choice([None, True, False])) for i in range(250)]
+    routed = spark.createDataFrame([(k, s, n) for k, (s, n) in keys.items()] * 2, "key string, tenant_slug string, file_name string")
+    registry = spark.createDataFrame(files, "file_id long, tenant_id long, tenant_slug string, file_name string, s3_url string, is_suppressed boolean")
+    dim = spark.createDataFrame(tenants, "tenant_id long, tenant_slug string, prod_storage_slug string")
+    found = resolve_files(routed, registry, map_tenants(routed.select(F.col("tenant_slug").alias("storage_slug")), dim))
+    assert {r["key"]: tuple(r)[1:] for r in found.collect()} == {k: _plain_choice(k, s, n, files, mapped) for k, (s, n) in keys.items()}
+    assert found.count() == len(keys)

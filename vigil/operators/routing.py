@@ -132,6 +132,13 @@ def storage_slugs(tenant_ids: DataFrame, tenants: DataFrame, env: str = "prod")
     )
 
 
+def _best_entries(entries: DataFrame, by: list[str]) -> DataFrame:
+    """The best registry entry for each value of ``by``: an unsuppressed one, then the highest ``file_id``."""
+    order = F.struct(~F.coalesce(F.col("is_suppressed"), F.lit(False)), "file_id")
+    known = entries.where(" and ".join(f"{c} is not null" for c in by))
+    return known.groupBy(*by).agg(F.max_by(F.struct("file_id", "is_suppressed"), order).alias("entry"))
+
+
 def resolve_files(routed: DataFrame, files: DataFrame, tenant_map: DataFrame) -> DataFrame:
     """Best registry entry per routed key through three tiers.
 
@@ -141,48 +148,35 @@ def resolve_files(routed: DataFrame, files: DataFrame, tenant_map: DataFrame) ->
     tier 2 the raw slug case-insensitively; tier 3 the file name alone across
     tenants.  Within a tier: ``s3_url`` equal to the key or ending in
     ``/key`` (tiers 1-2), then unsuppressed, then the highest ``file_id``.
+
+    The registry is first reduced to one entry for each thing that an arrival can match: owner and name, owner, name and
+    end of the URL, and name alone.  So every join gives an arrival at most one row, however many tenants share a name.
     """
-    arr = (
+    arrivals = (
         routed.select("key", F.col("tenant_slug").alias("raw_slug"), "file_name")
-        .join(tenant_map.withColumnRenamed("storage_slug", "raw_slug"), "raw_slug", "left")
-        .withColumnRenamed("tenant_slug", "mapped_slug")
-        .withColumnRenamed("tenant_id", "mapped_tenant_id")
-    )
-    cand = files.select(
-        F.col("file_id"),
-        F.col("tenant_id").alias("f_tenant_id"),
-        F.lower("tenant_slug").alias("f_slug"),
-        F.col("file_name"),
-        F.col("s3_url"),
-        F.col("is_suppressed"),
-    )
-    joined = arr.join(cand, "file_name", "inner")
-    tier1 = F.when(
-        F.col("mapped_tenant_id").isNotNull(), F.col("f_tenant_id") == F.col("mapped_tenant_id")
-    ).otherwise(F.col("f_slug") == F.lower(F.coalesce("mapped_slug", "raw_slug")))
-    tier2 = F.col("f_slug") == F.lower("raw_slug")
-    tier = F.when(tier1, 1).when(tier2, 2).otherwise(3)
-    url_match = (F.col("s3_url") == F.col("key")) | F.col("s3_url").endswith(F.concat(F.lit("/"), F.col("key")))
-    ranked = joined.withColumn("match_tier", tier).withColumn(
-        "__url", F.when(F.col("match_tier") < 3, F.coalesce(url_match, F.lit(False))).otherwise(F.lit(False))
-    )
-    best = ranked.groupBy("key").agg(
-        F.min_by(
-            F.struct("file_id", "match_tier", "is_suppressed"),
-            F.struct(
-                F.col("match_tier"),
-                (~F.col("__url")).alias("u"),
-                F.coalesce(F.col("is_suppressed"), F.lit(False)).alias("s"),
-                (-F.col("file_id")).alias("f"),
-            ),
-        ).alias("__b")
-    )
-    return (
-        routed.select("key")
         .distinct()
-        .join(best, "key", "left")
-        .select("key", "__b.file_id", F.col("__b.match_tier").cast("int").alias("match_tier"), "__b.is_suppressed")
+        .join(tenant_map.withColumnRenamed("storage_slug", "raw_slug"), "raw_slug", "left")
     )
+    by_slug = lambda slug: F.concat(F.lit("slug "), F.lower(slug))
+    by_id = F.concat(F.lit("id "), F.col("tenant_id").cast("string"))
+    entries = files.select("file_name", "file_id", "is_suppressed", "s3_url", F.explode(F.array(by_id, by_slug(F.col("tenant_slug")))).alias("owner"))
+    # Every end of a URL that begins after a slash, and the whole of it.
+    parts = F.split("s3_url", "/")
+    ends = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "/"))
+    with_url = entries.where(F.col("s3_url").isNotNull()).withColumn("key", F.explode(ends))
+
+    found = arrivals.withColumns({"owner_1": F.coalesce(by_id, by_slug(F.coalesce("tenant_slug", "raw_slug"))), "owner_2": by_slug(F.col("raw_slug"))})
+    indexes = {"url": _best_entries(with_url, ["owner", "file_name", "key"]), "name": _best_entries(entries, ["owner", "file_name"])}
+    choices = []
+    for tier in (1, 2):
+        for kind, index in indexes.items():
+            on = [f"owner_{tier}", "file_name", *(["key"] if kind == "url" else [])]
+            found = found.join(index.withColumnsRenamed({"owner": f"owner_{tier}", "entry": f"{kind}_{tier}"}), on, "left")
+            choices.append((tier, F.col(f"{kind}_{tier}")))
+    found = found.join(_best_entries(files, ["file_name"]).withColumnRenamed("entry", "name_3"), "file_name", "left")
+    choices.append((3, F.col("name_3")))
+    best = F.coalesce(*(F.when(entry.isNotNull(), F.struct(entry["file_id"].alias("file_id"), F.lit(tier).alias("match_tier"), entry["is_suppressed"].alias("is_suppressed"))) for tier, entry in choices))
+    return found.select("key", best.alias("b")).select("key", "b.file_id", "b.match_tier", "b.is_suppressed")
 
 
 def resolve_contracts(files: DataFrame, versions: DataFrame) -> DataFrame:

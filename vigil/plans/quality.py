@@ -78,7 +78,7 @@ class ArrivalBatch:
         """Routed keys of a readable format, as ``object_key, format``."""
         return self.routed.filter(F.col("error").isNull() & F.col("format").isin(*READABLE_FORMATS)).select(
             F.col("key").alias("object_key"), "format"
-        )
+        ).distinct()  # one key may have arrived from several buckets
 
     @cached_property
     def landed(self) -> Landed:
@@ -232,7 +232,7 @@ def missing_files_table(spark: SparkSession, folder: str, last_day: dt.date | No
 def parse_report_table(spark: SparkSession, folder: str) -> DataFrame:
     """One row per routed object: read success, rows, columns and warnings, or the failure reason."""
     b = _batch(spark, folder)
-    keys = b.routed.filter(F.col("error").isNull()).select(F.col("key").alias("object_key"), "format")
+    keys = b.routed.filter(F.col("error").isNull()).select(F.col("key").alias("object_key"), "format").distinct()
     lines = b.table("landed_lines").select("object_key").distinct()
     has_lines = keys.join(lines.withColumn("__has", F.lit(True)), "object_key", "left")
     report = has_lines.join(b.landed.datasets.drop("format"), "object_key", "left")
