@@ -67,7 +67,7 @@ class ArrivalBatch:
     @cached_property
     def resolved_files(self) -> DataFrame:
         ok = self.routed.filter(F.col("error").isNull())
-        return R.resolve_files(ok, self.table("monitored_files"), self.tenant_map)
+        return materialize(R.resolve_files(ok, self.table("monitored_files"), self.tenant_map))
 
     @cached_property
     def contracts(self) -> DataFrame:
