@@ -164,6 +164,19 @@ def test_code_lengths_are_probabilities_and_tell_languages(spark):
     assert language.with_language(table, trees).where("doc_id >= 40 and language.lang != lang").count() == 0
 
 
+def test_rare_contexts_are_counted_by_shorter_ones(spark, monkeypatch):
+    """Also where only common contexts are kept, probabilities add up and single bytes have their full counts."""
+    monkeypatch.setattr(language, "LEAST_SHARE", 0.002)
+    table = docs(spark, [prose(60, i) for i in range(30)])
+    tree = language.fit_languages(table)["en"]
+    counts = Counter(b for r in table.collect() for b in r["text"].lower().encode())
+    kept = {b: n for b, n in counts.items() if n >= 0.002 * sum(counts.values())}
+    assert dict(zip(tree.levels[-1]["codes"].tolist(), tree.levels[-1]["n"].tolist())) == kept
+    assert len(tree.levels[0]["codes"]) < len(tree.levels[1]["codes"])
+    for context in (b"the", b"kal", b"zzz"):
+        assert math.isclose((0.5 ** tree.bits(np.arange(256) + (int.from_bytes(context, "big") << 8))).sum(), 1, rel_tol=1e-9)
+
+
 def test_word_model_adds_up_and_beats_counts_alone(spark):
     model = LogBilinear.start(np.array([0.5, 0.3, 0.2]), 4, 1)
     before = np.array([[0, 1, 2], [3, 3, 3]])

@@ -20,8 +20,8 @@ from vigil.session import materialize
 
 #: Longest context in bytes. A context and its next byte fit in four bytes.
 ORDER = 3
-#: Contexts with their next byte that are rarer in their language are left to shorter contexts. So a language's tree has
-#: at most 1 / LEAST_SHARE entries, however much text it was counted over.
+#: Contexts with their next byte that are rarer in their language are left to shorter contexts, which count them too. So
+#: each level of a language's tree has at most 1 / LEAST_SHARE entries, however much text it was counted over.
 LEAST_SHARE = 2e-6
 UNKNOWN = "und"
 #: A text is foreign to a language if its bits a byte lie above the upper quartile of the language's own texts by so many
@@ -80,10 +80,10 @@ def count_windows(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
 class ContextTree:
     """Frozen counts of one language: for each length of context, what follows it and what the longer one rules out."""
 
-    def __init__(self, codes: np.ndarray, n: np.ndarray) -> None:
+    def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """counted: codes in rising order and their counts for each length of context, the longest first."""
         self.levels: list[dict[str, np.ndarray]] = []
-        for length in range(ORDER, -1, -1):
-            codes, n = _merge([(codes.astype(np.int64) & (256 ** (length + 1) - 1), n)])
+        for length, (codes, n) in zip(range(ORDER, -1, -1), counted, strict=True):
             contexts, at = np.unique(codes >> 8, return_inverse=True)
             level = {"codes": codes, "n": n, "contexts": contexts, "total": np.bincount(at, n), "kinds": np.bincount(at)}
             if self.levels:  # how often bytes that the longer context knows follow this one
@@ -119,11 +119,16 @@ class ContextTree:
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, ContextTree]:
     """A context tree for each language tag in docs, from counts over all their whole texts."""
-    counts = materialize(count_windows(docs, text, lang))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    windows = count_windows(docs, text, lang).select("lang", "n", "code", F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("length"))
+    code = F.expr("code & (shiftleft(1L, 8 * (length + 1)) - 1)")
+    counts = materialize(windows.groupBy("lang", "length", code.alias("code")).agg(F.sum("n").alias("n")))
+    totals = counts.where("length = 0").groupBy("lang").agg(F.sum("n").alias("total"))
     common = join_small(counts, totals, lambda a, b: a["lang"] == b["lang"]).where(F.col("n") >= LEAST_SHARE * F.col("total"))
-    table = common.select("lang", "code", "n").toPandas()
-    return {name: ContextTree(rows["code"].to_numpy(), rows["n"].to_numpy()) for name, rows in table.groupby("lang")}
+    trees = {}
+    for name, rows in common.select("lang", "length", "code", "n").toPandas().sort_values("code").groupby("lang"):
+        levels = [rows[rows["length"] == length] for length in range(ORDER, -1, -1)]
+        trees[name] = ContextTree([(level["code"].to_numpy(), level["n"].to_numpy()) for level in levels])
+    return trees
 
 
 def identify_language(text: Column, trees: dict[str, ContextTree]) -> Column:
