@@ -437,6 +437,41 @@ def _throttled_ack_edits(ev: DataFrame) -> DataFrame:
     )
 
 
+def find_outages(fingerprinted: DataFrame, gap_seconds: int = 600, min_tenants: int = 2) -> DataFrame:
+    """The same failure at several tenants, in a chain of signals of which each comes at most ``gap_seconds`` after the last.
+
+    Signals are alike if they agree in all that a fingerprint covers but the tenant.  A null tenant is no tenant, but its
+    signals count and link others; signals without a time take no part.  Alike signals are first added up for each stretch
+    of ``gap_seconds``, inside of which they always form one chain.  So the window over a failure's stretches has as many
+    rows as time has, however many signals there are.
+    """
+    alike = ["signal_type", "job_name", "stage", "error_class", "normalized_message"]
+    at = F.unix_micros(F.col("occurred_at").cast("timestamp"))
+    signals = fingerprinted.where("occurred_at is not null").withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in alike})
+    first = lambda seq, t: F.min_by(seq, F.struct(t, seq)).alias("first_seq")
+    stretches = signals.withColumn("t", at).groupBy(*alike, F.floor(F.col("t") / F.lit(gap_seconds * MICROS)).alias("stretch")).agg(
+        first("seq", "t"),
+        F.min("t").alias("start"),
+        F.max("t").alias("end"),
+        F.count("*").alias("signals"),
+        F.collect_set("tenant_id").alias("tenants"),
+        F.min("severity").alias("severity"),
+    )
+    in_time = Window.partitionBy(*alike).orderBy("stretch")
+    apart = F.coalesce(F.col("start") - F.lag("end").over(in_time) > gap_seconds * MICROS, F.lit(True))
+    chained = stretches.withColumn("apart", apart.cast("int")).withColumn("chain", F.sum("apart").over(in_time))
+    chains = chained.groupBy(*alike, "chain").agg(
+        first("first_seq", "start"),
+        F.timestamp_micros(F.min("start")).alias("started_at"),
+        F.timestamp_micros(F.max("end")).alias("ended_at"),
+        F.sum("signals").alias("signal_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("tenants")))).alias("tenant_ids"),
+        F.min("severity").alias("severity"),
+    )
+    columns = ("first_seq", "job_name", "signal_type", "normalized_message", "started_at", "ended_at", "signal_count", "tenant_ids", "severity")
+    return chains.where(F.size("tenant_ids") >= min_tenants).select(*columns)
+
+
 def response_times(groups: DataFrame, activity: DataFrame) -> DataFrame:
     """Per tenant and job: groups, how many were reopened, acknowledged and closed, and median seconds to the last two.
 

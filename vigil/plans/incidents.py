@@ -101,6 +101,11 @@ def signal_count_24h_table(spark: SparkSession, folder: str) -> DataFrame:
     return G.signal_count_24h(_batch(spark, folder).fingerprinted)
 
 
+def find_outages_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures that hit several tenants at about the same time."""
+    return G.find_outages(_batch(spark, folder).fingerprinted)
+
+
 def route_owners_table(spark: SparkSession, folder: str) -> DataFrame:
     """Owner and team for every (tenant, job) that has signals."""
     return _batch(spark, folder).owners

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.contract import with_contract
+from vigil.functions.rows import global_row_number
 from vigil.operators import checks as K
 from vigil.operators import routing as R
 from vigil.operators import scoring as S
@@ -31,6 +32,8 @@ from vigil.sources.landed import Landed, malformed_json_lines, read_landed
 from vigil.sources.notifications import extract_arrivals
 
 READABLE_FORMATS = ["csv", "jsonl"]
+# Bucket named in the notifications that are written for objects that landed without one.
+RECONCILED_BUCKET = "landed"
 
 
 @dataclass
@@ -175,6 +178,37 @@ def register_files_table(spark: SparkSession, folder: str) -> DataFrame:
     return register_files(spark, folder, f"{work_dir(configure(spark))}/registry-{uuid4().hex}")
 
 
+def reconcile_arrivals(spark: SparkSession, folder: str, notices_dir: str) -> DataFrame:
+    """Objects that were announced but never landed, or landed but never announced.
+
+    For each of the latter, a notification that lets it be processed is written to ``notices_dir``.
+    """
+    b = _batch(spark, folder)
+    named = b.extracted.where("status = 'ok'").groupBy(F.col("key").alias("object_key"))
+    announced = named.agg(F.count("*").alias("notifications"), F.max("received_at").alias("last_received_at"))
+    landed = b.table("landed_lines").select("object_key").union(b.table("landed_files").select("object_key")).where("object_key is not null").distinct()
+    both = announced.join(landed.withColumn("landed", F.lit(True)), "object_key", "full_outer")
+    alone = materialize(both.where("landed is null or notifications is null").drop("landed"))
+
+    never = F.lit(None).cast("timestamp")
+    routed = R.route_keys(alone.select(F.col("object_key").alias("key"), never.alias("last_modified"), never.alias("received_at"))).where("error is null")
+    tenants = R.map_tenants(routed.select(F.col("tenant_slug").alias("storage_slug")), b.table("tenants"), b.env)
+    files = R.resolve_files(routed, b.table("monitored_files"), tenants).select(F.col("key").alias("object_key"), "file_id")
+    status = F.when(F.col("notifications").isNull(), "not_announced").otherwise("not_landed")
+    found = materialize(alone.join(files, "object_key", "left").select("object_key", status.alias("status"), F.coalesce("notifications", F.lit(0)).cast("long").alias("notifications"), "last_received_at", "file_id"))
+
+    last = b.table("notifications").agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    new = global_row_number(found.where("status = 'not_announced'").select("object_key"), ["object_key"], "place")
+    payload = F.to_json(F.struct(F.lit(RECONCILED_BUCKET).alias("bucket"), F.col("object_key").alias("key")))
+    new.select((F.col("place") + F.lit(last)).cast("long").alias("seq"), F.current_timestamp().alias("received_at"), payload.alias("payload")).write.mode("append").parquet(notices_dir)
+    return found
+
+
+def reconcile_arrivals_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced and landed objects that lack their counterpart; new notifications go to a new folder."""
+    return reconcile_arrivals(spark, folder, f"{work_dir(configure(spark))}/notices-{uuid4().hex}")
+
+
 def ingest_csv_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed CSV object as raw text cells, one row per (object, data row, column)."""
     b = _batch(spark, folder)
