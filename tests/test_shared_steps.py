@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from vigil.functions import cells as C
 from vigil.operators import checks as K
+from vigil.operators import snapshots as D
+from vigil.operators.copies import copy_objects
 from vigil.operators.drafts import draft_columns
 from vigil.plans import assess as A
 from vigil.plans.profiles import ProfileBatch
@@ -52,3 +54,17 @@ def test_white_space_is_stripped_at_both_ends(spark):
     spaces = [chr(c) for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
     df = spark.createDataFrame([(f"{s}{s}a{s}b{s}\n",) for s in spaces], "text string")
     assert {r[0] for r in df.select(C.strip(F.col("text"))).collect()} == {f"a{s}b" for s in spaces}
+
+
+def test_copies_are_spread_over_tasks(spark, scratch):
+    manifest = spark.createDataFrame([(f"absent-{i}", f"{i}.txt") for i in range(40)], "source_key string, output_name string").coalesce(1)
+    copied = copy_objects(manifest, f"file://{scratch}/a", f"file://{scratch}/b", "", "")
+    assert len({r[0] for r in copied.select(F.spark_partition_id()).collect()}) > 1 and copied.count() == 40
+
+
+def test_top_values_do_not_gather_a_column_in_one_task(spark):
+    df = spark.range(100).select(F.col("id").cast("string").alias("name"), F.lit("a").alias("kind"))
+    cols, counts = D.column_stats(df, "t", "s", 100)
+    top = D.top_values(counts, cols, 100)
+    assert "strategy=broadcast" in top._jdf.queryExecution().analyzed().toString() + top._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["column_name"], r["value"], r["count"]) for r in rows_of(top)] == [("kind", "a", 100)]
