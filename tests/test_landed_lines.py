@@ -9,7 +9,9 @@ from builders import landed_lines, read_objects
 from conftest import rows_of
 from pyspark.sql import functions as F
 
-from vigil.sources.landed import malformed_json_lines, split_csv_line
+from vigil.functions.rows import number_rows
+from vigil.plans.quality import ArrivalBatch
+from vigil.sources.landed import malformed_json_lines, read_landed, split_csv_line
 
 
 def test_random_lines_are_split_as_python_splits_them(spark):
@@ -45,3 +47,36 @@ def test_bad_json_lines_are_bad_everywhere(spark):
     assert texts == {1: "Line 1: JSON parse error", 2: "Line 2: JSON parse error", 3: "Line 3: Expected JSON object, got list", 4: "Line 4: Expected JSON object, got int", 5: "Line 5: JSON parse error"}
     cells = [(r["row_no"], r["column_name"], r["value"], r["kind"]) for r in rows_of(landed.cells.where("kind != 'absent'"), "row_no", "column_name")]
     assert cells == [(1, "a", "1", "number"), (2, "a", "NaN", "number"), (2, "b", "-Infinity", "number"), (3, "b", "x, NaN ]", "string")]
+
+
+def test_payloads_of_a_table_in_one_piece_are_parsed_by_several_tasks(spark):
+    # Made-up notifications.
+    payloads = [(i, f'{{"bucket":"b","key":"uploads/shed/{i}/loans.csv"}}') for i in range(200)]
+    notices = spark.createDataFrame(payloads, "seq bigint, payload string").withColumn("received_at", F.current_timestamp()).coalesce(1)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = ArrivalBatch(spark, "", notifications=notices).extracted.where("status = 'ok'")
+        rows, tasks = found.select("key", F.spark_partition_id().alias("task")).agg(F.count("key"), F.count_distinct("task")).first()
+    finally:
+        spark.conf.set(setting, before)
+    assert rows == 200 and tasks > 1
+
+
+def test_numbered_rows_carry_their_first_value_and_facts(spark):
+    rows = [("a", i, i != 1, f"a{i}") for i in range(7)] + [("b", 5, True, "b5")]
+    table = spark.createDataFrame(rows, "k string, i bigint, kept boolean, v string")
+    facts = spark.createDataFrame([("a", 10)], "k string, fact int")
+    numbered, totals = number_rows(table, "k", "i", "kept", first_of="v", block=2, read_first=F.upper, facts=facts)
+    got = {(r["k"], r["i"]): (r["row_no"], r["first_v"], r["fact"]) for r in numbered.collect()}
+    assert got == {("a", i): (n, "A0", 10) for n, i in enumerate((0, 2, 3, 4, 5, 6), 1)} | {("b", 5): (1, "B5", None)}
+    assert {(r["k"], r["kept_rows"], r["first_v"]) for r in totals.collect()} == {("a", 6, "A0"), ("b", 1, "B5")}
+
+
+def test_copies_of_lines_are_read_once(spark):
+    lines = landed_lines(spark, {"long": ["n", *map(str, range(9000))], "short": ["n", "1", "1"]})
+    listing = spark.createDataFrame([("long", "csv"), ("short", "csv")], "object_key string, format string")
+    cells = read_landed(lines.union(lines).union(lines), listing).cells
+    got = {r["object_key"]: (r["n"], r["last"]) for r in cells.groupBy("object_key").agg(F.count("value").alias("n"), F.max("row_no").alias("last")).collect()}
+    assert got == {"long": (9000, 9000), "short": (2, 2)}
