@@ -14,7 +14,7 @@ from vigil.operators.drafts import draft_columns
 from vigil.plans import assess as A
 from vigil.plans.profiles import ProfileBatch
 from vigil.plans.quality import ArrivalBatch
-from vigil.session import store
+from vigil.session import configure, store
 
 
 def sources(df) -> int:
@@ -28,6 +28,16 @@ def test_stored_table_is_read_by_column(spark):
     assert "ReadSchema: struct<id:bigint>" in stored.select("id")._jdf.queryExecution().toString()
 
 
+def test_smaller_partitions_of_a_session_stay(spark):
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    session = spark.newSession()
+    for given, kept in (("8m", "8m"), ("4096", "4096"), ("1gb", "33554432b"), (None, "33554432b")):
+        for key in keys:
+            session.conf.set(key, given) if given else session.conf.unset(key)
+        configure(session)
+        assert [session.conf.get(key) for key in keys] == [kept, kept]
+
+
 def test_profile_sections_are_computed_once(spark, small):
     batch = ArrivalBatch(spark, small)
     assert sources(ProfileBatch(batch).payload) <= 30
