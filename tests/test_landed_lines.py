@@ -80,3 +80,11 @@ def test_copies_of_lines_are_read_once(spark):
     cells = read_landed(lines.union(lines).union(lines), listing).cells
     got = {r["object_key"]: (r["n"], r["last"]) for r in cells.groupBy("object_key").agg(F.count("value").alias("n"), F.max("row_no").alias("last")).collect()}
     assert got == {"long": (9000, 9000), "short": (2, 2)}
+
+
+def test_blocks_of_lines_are_found_once(spark):
+    lines = landed_lines(spark, {"a": ["x", "1", "2"], "b": ["y"]}).withColumn("keep", F.lit(True))
+    numbered, totals = number_rows(lines, "object_key", "line_no", "keep", first_of="line", block=2)
+    assert "Aggregate" not in "".join(df._jdf.queryExecution().optimizedPlan().toString() for df in (numbered, totals))
+    assert rows_of(totals, "object_key") == [{"object_key": k, "kept_rows": n, "first_line": first} for k, n, first in (("a", 3, "x"), ("b", 1, "y"))]
+    assert [r["row_no"] for r in rows_of(numbered, "object_key", "line_no")] == [1, 2, 3, 1]
